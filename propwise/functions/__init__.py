@@ -5,5 +5,5 @@ from propwise.functions.text import (
     category_token, month_date, open_date_key,
 )
 from propwise.functions.dates import (
-    months_since, recency_bucket, shift_month, whole_periods_since, month_literal,
+    months_since, recency_bucket, shift_month, whole_periods_since, month_literal, add_months_text,
 )

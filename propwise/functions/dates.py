@@ -14,6 +14,13 @@ def month_literal(month: str) -> Column:
     return F.lit(_dt.date(year, mon, 1))
 
 
+def add_months_text(month: str, months: int) -> str:
+    """``'YYYY-MM'`` moved by ``months`` calendar months (a driver-side constant)."""
+    year, mon = (int(p) for p in month.split("-")[:2])
+    total = year * 12 + (mon - 1) + months
+    return f"{total // 12:04d}-{total % 12 + 1:02d}"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

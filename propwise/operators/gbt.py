@@ -1,0 +1,110 @@
+"""Cross-validated boosted trees with held-out early stopping (MLlib GBT).
+
+Each fold model is fitted once to a round budget; ``evaluateEachIteration`` on
+the held-out fold gives the loss after every round, the patience rule picks
+the best round, and predictions at that round sum the first trees' weighted
+outputs, so no refit is needed.  Probabilities follow MLlib's logistic loss:
+``p = 1 / (1 + exp(-2 * margin))``.
+"""
+
+from __future__ import annotations
+
+import math
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class GBTParams:
+    """Booster settings.  ``max_iter`` is the round budget per fold."""
+
+    max_iter: int = 20
+    step_size: float = 0.1
+    max_depth: int = 5
+    subsampling_rate: float = 0.8
+    feature_subset: str = "0.8"
+    min_instances_per_node: int = 20
+    seed: int = 1
+    patience: int = 200
+
+
+@dataclass
+class FoldModel:
+    fold: int
+    model: GBTClassificationModel
+    rounds: int
+    best_round: int
+    best_log_loss: float
+    train_rows: int
+    valid_rows: int
+
+
+def best_round(losses: list[float], patience: int) -> tuple[int, int]:
+    """(1-based best round, rounds examined) under the patience rule: stop once
+    ``patience`` rounds pass without a lower loss."""
+    best, best_i, seen = math.inf, 0, 0
+    for i, loss in enumerate(losses, start=1):
+        seen = i
+        if loss < best:
+            best, best_i = loss, i
+        elif i - best_i >= patience:
+            break
+    return best_i, seen
+
+
+def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: GBTParams,
+             features: str = "features", label: str = "label") -> FoldModel:
+    gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=params.max_iter,
+                        stepSize=params.step_size, maxDepth=params.max_depth,
+                        subsamplingRate=params.subsampling_rate,
+                        featureSubsetStrategy=params.feature_subset,
+                        minInstancesPerNode=params.min_instances_per_node, seed=params.seed,
+                        lossType="logistic")
+    labelled = train.withColumn(label, F.col(label).cast("double"))
+    model = gbt.fit(labelled)
+    held = valid.withColumn(label, F.col(label).cast("double"))
+    # MLlib reports twice the binary log loss for its logistic loss.
+    losses = [x / 2.0 for x in model.evaluateEachIteration(held)]
+    best_i, seen = best_round(losses, params.patience)
+    return FoldModel(fold, model, seen, best_i, losses[best_i - 1],
+                     train.count(), valid.count())
+
+
+def fit_folds(data: DataFrame, params: GBTParams, k: int = 5, fold_col: str = "fold",
+              features: str = "features", label: str = "label",
+              parallelism: int = 5) -> list[FoldModel]:
+    """One model per fold, trained on the other folds and stopped on its own.
+
+    Folds are fitted from ``parallelism`` driver threads at once, as MLlib's
+    cross-validator does, so the scheduler interleaves their many small jobs.
+    """
+    def one(i: int) -> FoldModel:
+        return fit_fold(data.where(F.col(fold_col) != i), data.where(F.col(fold_col) == i), i,
+                        params, features, label)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        return list(pool.map(one, range(k)))
+
+
+def probability(fm: FoldModel, df: DataFrame, out: str, features: str = "features") -> DataFrame:
+    """Add the probability of label 1 from the fold model at its best round."""
+    model = fm.model
+    if fm.best_round >= model.getNumTrees:
+        scored = model.setFeaturesCol(features).setProbabilityCol(f"_prob_{out}") \
+                      .setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}").transform(df)
+        return (scored.withColumn(out, vector_to_array(f"_prob_{out}")[1])
+                      .drop(f"_prob_{out}", f"_raw_{out}", f"_pred_{out}"))
+    trees, weights = model.trees[:fm.best_round], model.treeWeights[:fm.best_round]
+    scored = df
+    names = []
+    for i, tree in enumerate(trees):
+        name = f"_t{i}_{out}"
+        scored = tree.setFeaturesCol(features).setPredictionCol(name).transform(scored)
+        names.append(name)
+    margin = sum((F.lit(w) * F.col(n) for w, n in zip(weights, names)), F.lit(0.0))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+    return scored.withColumn(out, p).drop(*names)

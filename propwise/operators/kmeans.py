@@ -1,27 +1,28 @@
 """One-dimensional k-means banding of a numeric column.
 
-The clustering input is reduced to one weighted row per distinct value, so
-MLlib's k-means runs over a table that grows with the number of distinct
-values rather than the rows.  MLlib makes one attempt per fit, so several
-seeds are fitted and the cheapest kept.  Clusters are numbered by ascending
-centre and values are assigned by the midpoints between centres, a plain
-expression that needs no model at apply time.
+Spark reduces the column to a bounded weighted summary: one row per distinct
+value (count, sum, sum of squares), or, beyond ``max_points`` distinct values,
+one row per quantile micro-bin.  For one dimension the optimal clusters are
+contiguous runs of sorted values, so the summary is solved exactly by dynamic
+programming over at most ``max_points`` rows; Lloyd iterations (MLlib's k-means)
+stop in local optima several percent worse on skewed age distributions.
+Clusters are numbered by ascending centre and values are assigned by the
+midpoints between centres, a plain expression at apply time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Bands:
-    """Fitted centres, ascending."""
+    """Fitted centres, ascending, and the within-cluster sum of squares."""
 
     centres: tuple[float, ...]
     cost: float
@@ -33,37 +34,72 @@ class Bands:
 
     def band(self, value: Column) -> Column:
         """Index of the nearest centre (null for a null value)."""
-        mids = self.midpoints
         expr = F.when(value.isNull(), F.lit(None).cast("int"))
-        for i, m in enumerate(mids):
+        for i, m in enumerate(self.midpoints):
             expr = expr.when(value < F.lit(m), F.lit(i))
         return expr.otherwise(F.lit(len(self.centres) - 1))
 
     def centre(self, value: Column) -> Column:
         """The nearest centre itself."""
-        mids = self.midpoints
         expr = F.when(value.isNull(), F.lit(None).cast("double"))
-        for m, c in zip(mids, self.centres):
+        for m, c in zip(self.midpoints, self.centres):
             expr = expr.when(value < F.lit(m), F.lit(c))
         return expr.otherwise(F.lit(self.centres[-1]))
 
 
-def fit_bands(df: DataFrame, value: str, k: int, seeds: Sequence[int] = (1, 2, 3, 4, 5),
-              max_iter: int = 100) -> Bands:
+def _summary(df: DataFrame, value: str, max_points: int) -> np.ndarray:
+    """Rows of (weight, sum, sum of squares) sorted by value, at most ``max_points``."""
+    v = F.col(value).cast("double")
+    present = df.where(F.col(value).isNotNull()).select(v.alias("_v"))
+    stats = [F.count(F.lit(1)).cast("double").alias("w"), F.sum("_v").alias("s"),
+             F.sum(F.col("_v") * F.col("_v")).alias("q"), F.min("_v").alias("lo")]
+    by_value = present.groupBy("_v").agg(*stats)
+    if by_value.count() > max_points:
+        probs = [i / max_points for i in range(1, max_points)]
+        splits = present.approxQuantile("_v", probs, 1.0 / (4 * max_points))
+        splits = [-float("inf")] + sorted(set(splits)) + [float("inf")]
+        binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(present)
+        by_value = binned.groupBy("_bin").agg(*stats)
+    rows = by_value.select("lo", "w", "s", "q").collect()
+    arr = np.array([[r["lo"], r["w"], r["s"], r["q"]] for r in rows], dtype=float)
+    return arr[np.argsort(arr[:, 0])][:, 1:] if len(arr) else np.zeros((0, 3))
+
+
+def optimal_segments(w: np.ndarray, s: np.ndarray, q: np.ndarray, k: int):
+    """Exact k-segmentation of sorted weighted points minimising the sum of squares.
+
+    Returns (cost, list of segment end indices).  O(k n^2) with vectorised rows.
+    """
+    n = len(w)
+    k = min(k, n)
+    cw, cs, cq = (np.concatenate([[0.0], np.cumsum(a)]) for a in (w, s, q))
+    best = np.full((k + 1, n + 1), np.inf)
+    arg = np.zeros((k + 1, n + 1), dtype=int)
+    best[0, 0] = 0.0
+    for m in range(1, k + 1):
+        for j in range(m, n + 1):
+            i = np.arange(m - 1, j)
+            W = cw[j] - cw[i]
+            S = cs[j] - cs[i]
+            cost = best[m - 1, i] + (cq[j] - cq[i]) - S * S / W
+            t = int(np.argmin(cost))
+            best[m, j], arg[m, j] = cost[t], i[t]
+    ends, j = [], n
+    for m in range(k, 0, -1):
+        ends.append(j)
+        j = arg[m, j]
+    return float(best[k, n]), sorted(ends)
+
+
+def fit_bands(df: DataFrame, value: str, k: int, max_points: int = 4000) -> Bands:
     """Fit ``k`` clusters to the non-null values of ``value``, repeats counted."""
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(F.col(value).cast("double").alias("_v"))
-                .agg(F.count(F.lit(1)).cast("double").alias("_w")))
-    points = VectorAssembler(inputCols=["_v"], outputCol="_x").transform(counts).cache()
-    try:
-        best = None
-        for seed in seeds:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_x",
-                           weightCol="_w", initMode="k-means||").fit(points)
-            cost = float(model.summary.trainingCost)
-            if best is None or cost < best[0] - 1e-9:
-                best = (cost, sorted({float(c[0]) for c in model.clusterCenters()}))
-    finally:
-        points.unpersist()
-    cost, centres = best
-    return Bands(tuple(centres), cost)
+    summary = _summary(df, value, max_points)
+    if len(summary) == 0:
+        return Bands((0.0,), 0.0)
+    w, s, q = summary[:, 0], summary[:, 1], summary[:, 2]
+    cost, ends = optimal_segments(w, s, q, k)
+    centres, start = [], 0
+    for end in ends:
+        centres.append(float(s[start:end].sum() / w[start:end].sum()))
+        start = end
+    return Bands(tuple(sorted(centres)), cost)

@@ -91,11 +91,15 @@ select distinct cust_id from acct_profile where {month('month')} < date '2016-03
 """
 
 
-def customer_history(labelled: DataFrame, cutoff: str) -> DataFrame:
+def customer_history(labelled: DataFrame, cutoff: str, month=None) -> DataFrame:
     """Per customer with any record: new-customer flag and purchase counts
-    before the cutoff, in one aggregate (map-side combined per customer)."""
+    before the cutoff, in one aggregate (map-side combined per customer).
+
+    ``month`` is the month column as a date; by default the raw ``month`` text
+    is parsed."""
     past = F.col("_m") < month_literal(cutoff)
-    return (labelled.withColumn("_m", month_date("month"))
+    month = month if month is not None else month_date("month")
+    return (labelled.withColumn("_m", month)
                     .groupBy("cust_id")
                     .agg(F.count_if(past).alias("_past"),
                          F.count_if(past & F.col("label").isNotNull()).alias("labelled"),
@@ -137,13 +141,13 @@ from (select cust_id,
 """
 
 
-def customer_features_of(labelled: DataFrame, dates=DEFAULT_DATES, cutoff: str | None = None) -> DataFrame:
+def customer_features_of(labelled: DataFrame, start: str = DEFAULT_DATES.start,
+                         cutoff: str = DEFAULT_DATES.cutoff, month=None) -> DataFrame:
     """New-customer flag and purchase rate per customer with a record in
     ``start <= month <= cutoff``."""
-    cutoff = cutoff or dates.cutoff
-    m = month_date("month")
-    window = labelled.where(m.between(month_literal(dates.start), month_literal(cutoff)))
-    return customer_history(window, cutoff).select("cust_id", "is_new", "purchase_rate")
+    m = month if month is not None else month_date("month")
+    window = labelled.where(m.between(month_literal(start), month_literal(cutoff)))
+    return customer_history(window, cutoff, m).select("cust_id", "is_new", "purchase_rate")
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
