@@ -210,3 +210,11 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = assemble(training_set(spark, data_dir), features)
     return vec.select("label", "cust_id", "open_date", vector_to_array("features").alias("features"),
                       F.array(*[F.lit(c) for c in features]).alias("feature_names"))
+
+
+def product_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """Per customer at the training cutoff: ever-held flags and recency classes."""
+    log = clean_log_frame(spark, data_dir)
+    window = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(dates.start))
+                       & (F.col("month") < month_literal(dates.cutoff)))
+    return product_features_of(window, dates.cutoff)

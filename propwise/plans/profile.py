@@ -297,7 +297,9 @@ from score_profile s left join l on s.cust_id = l.cust_id and {ws('s.open_date')
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot month, records that arrived from the second month after it on."""
     df = table(spark, data_dir, "acct_profile").select(strip_ws("month").alias("month"), "loaded_at")
-    due = F.add_months(month_date("month"), 2).cast("timestamp")
+    due_day = F.add_months(month_date("month"), 2)
+    due = F.make_timestamp(F.year(due_day), F.month(due_day), F.lit(1), F.lit(0), F.lit(0),
+                           F.lit(0), F.lit("UTC"))
     late = F.count_if(F.col("loaded_at") >= due)
     return (df.groupBy("month").agg(F.count(F.lit(1)).alias("records"), late.alias("late_records"))
               .withColumn("late_share", F.col("late_records") / F.col("records")))
