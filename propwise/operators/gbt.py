@@ -98,7 +98,13 @@ def probability(fm: FoldModel, df: DataFrame, out: str, features: str = "feature
                       .setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}").transform(df)
         return (scored.withColumn(out, vector_to_array(f"_prob_{out}")[1])
                       .drop(f"_prob_{out}", f"_raw_{out}", f"_pred_{out}"))
-    trees, weights = model.trees[:fm.best_round], model.treeWeights[:fm.best_round]
+    return tree_sum_probability(model, fm.best_round, df, out, features)
+
+
+def tree_sum_probability(model: GBTClassificationModel, rounds: int, df: DataFrame, out: str,
+                         features: str = "features") -> DataFrame:
+    """Probability of label 1 from the model's first ``rounds`` trees."""
+    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
     scored = df
     names = []
     for i, tree in enumerate(trees):

@@ -54,13 +54,13 @@ def _summary(df: DataFrame, value: str, max_points: int) -> np.ndarray:
     stats = [F.count(F.lit(1)).cast("double").alias("w"), F.sum("_v").alias("s"),
              F.sum(F.col("_v") * F.col("_v")).alias("q"), F.min("_v").alias("lo")]
     by_value = present.groupBy("_v").agg(*stats)
-    if by_value.count() > max_points:
+    rows = by_value.select("lo", "w", "s", "q").limit(max_points + 1).collect()
+    if len(rows) > max_points:
         probs = [i / max_points for i in range(1, max_points)]
         splits = present.approxQuantile("_v", probs, 1.0 / (4 * max_points))
         splits = [-float("inf")] + sorted(set(splits)) + [float("inf")]
         binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(present)
-        by_value = binned.groupBy("_bin").agg(*stats)
-    rows = by_value.select("lo", "w", "s", "q").collect()
+        rows = binned.groupBy("_bin").agg(*stats).select("lo", "w", "s", "q").collect()
     arr = np.array([[r["lo"], r["w"], r["s"], r["q"]] for r in rows], dtype=float)
     return arr[np.argsort(arr[:, 0])][:, 1:] if len(arr) else np.zeros((0, 3))
 

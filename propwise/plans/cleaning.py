@@ -71,6 +71,10 @@ def clean_profiles(train: DataFrame, test: DataFrame) -> DataFrame:
                       .withColumn("age", parse_decimal("age"))
                       .withColumn("tenure", parse_decimal("tenure"))
                       .withColumn("cust_type", canonical_code("cust_type")))
+    # The band fits, the customer modes, the join back and the overall modes
+    # all read the parsed records; checkpointing them once keeps the string
+    # cleaning from running again in each of those plans.
+    cleaned = cleaned.checkpoint()
     age_bands = fit_bands(cleaned, "age", AGE_BANDS)
     tenure_bands = fit_bands(cleaned, "tenure", TENURE_BANDS)
     cleaned = (cleaned.withColumn("age_band", age_bands.band(F.col("age")))

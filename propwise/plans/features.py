@@ -174,8 +174,15 @@ def scoring_table(cleaned: DataFrame, log: DataFrame, labels: DataFrame,
 
 
 def inputs(spark: SparkSession, data_dir: str):
-    """Cleaned profile, cleaned log and labels of one data folder."""
-    return clean_profile_frame(spark, data_dir), clean_log_frame(spark, data_dir), labels_by_record(spark, data_dir)
+    """Cleaned profile, cleaned log and labels of one data folder.
+
+    The cleaned tables feed several feature builders for training and scoring,
+    so they are checkpointed once (written to the shared checkpoint folder)
+    instead of re-running the joint cleaning inside every plan.
+    """
+    cleaned = clean_profile_frame(spark, data_dir).checkpoint()
+    log = clean_log_frame(spark, data_dir).checkpoint()
+    return cleaned, log, labels_by_record(spark, data_dir)
 
 
 def training_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
