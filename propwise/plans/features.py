@@ -18,7 +18,7 @@ from propwise.functions import category_token, month_literal, months_since, rece
 from propwise.operators.encode import category_rate, one_hot_columns
 from propwise.operators.latest import latest_by
 from propwise.operators.sampling import negative_resample
-from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record
+from propwise.plans.base import DEFAULT_DATES, RunDates, labelled_profile, labels_by_record
 from propwise.plans.cleaning import clean_log_frame, clean_profile_frame
 from propwise.plans.labels import NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, customer_features_of
 from propwise.sources.schemas import FEATURE_PRODUCTS
@@ -225,3 +225,17 @@ def product_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAU
     window = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(dates.start))
                        & (F.col("month") < month_literal(dates.cutoff)))
     return product_features_of(window, dates.cutoff)
+
+
+def combine_feature_blocks(spark: SparkSession, data_dir: str,
+                           dates: RunDates = DEFAULT_DATES) -> DataFrame:
+    """Per customer at the training cutoff: the customer block (new flag and
+    purchase rate) beside the product block (ever-held flags and recency
+    classes), for customers present in both blocks.
+
+    Both blocks are keyed by ``cust_id`` and already one row per customer, so
+    the inner join is a single sort-merge (or broadcast, if one side is small
+    enough for the planner's own size check) with no fan-out.
+    """
+    customer = customer_features_of(labelled_profile(spark, data_dir), dates.start, dates.cutoff)
+    return customer.join(product_features(spark, data_dir, dates), "cust_id", "inner")

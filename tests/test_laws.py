@@ -206,3 +206,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     df = labels.distinct_customers(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<cust_id:bigint,month:string>" in plan
+
+
+def test_feature_blocks_side_by_side(spark, sf001):
+    both = features.combine_feature_blocks(spark, sf001)
+    cust = labels.customer_features(spark, sf001)
+    prod = features.product_features(spark, sf001)
+    assert both.columns == ["cust_id", "is_new", "purchase_rate"] + prod.columns[1:]
+    shared = cust.select("cust_id").intersect(prod.select("cust_id")).count()
+    assert both.count() == shared == both.select("cust_id").distinct().count()
+    diff = both.select(*cust.columns).exceptAll(cust.join(prod.select("cust_id"), "cust_id"))
+    assert diff.count() == 0
