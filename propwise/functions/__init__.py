@@ -1,7 +1,7 @@
 """Column expressions used by the jobs; all are built-in Spark SQL functions."""
 
 from propwise.functions.text import (
-    WHITESPACE_PATTERN, DECIMAL_PATTERN, strip_ws, parse_decimal, canonical_code,
+    WHITESPACE_CHARS, DECIMAL_PATTERN, strip_ws, parse_decimal, canonical_code,
     category_token, month_date, open_date_key,
 )
 from propwise.functions.dates import (

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space (spaces, tabs, no-break and ideographic spaces, line
-# breaks) plus the information separators U+001C..U+001F.
-WHITESPACE_PATTERN = r"(?U)[\s\x1c-\x1f]+"
+# The characters a plain whitespace split removes: Unicode White_Space (tab,
+# line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, the spaces U+2000..U+200A, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic
+# space) plus the information separators U+001C..U+001F.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
 
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -23,8 +28,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove every whitespace character anywhere in the value; null stays null."""
-    return F.regexp_replace(_col(c), WHITESPACE_PATTERN, "")
+    """Remove every whitespace character anywhere in the value; null stays null.
+
+    ``translate`` with an empty replacement deletes the listed characters in
+    one pass over the code points, a few times cheaper than a Unicode regex.
+    """
+    return F.translate(_col(c), WHITESPACE_CHARS, "")
 
 
 def parse_decimal(c) -> Column:

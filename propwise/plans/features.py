@@ -9,6 +9,8 @@ functions, so they share one feature layout.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 from propwise.functions import category_token, month_literal, months_since, recency_bucket
 from propwise.operators.encode import category_rate, one_hot_columns
 from propwise.operators.latest import latest_by
-from propwise.operators.sampling import negative_resample
+from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labelled_profile, labels_by_record
 from propwise.plans.cleaning import clean_log_frame, clean_profile_frame
-from propwise.plans.labels import NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, customer_features_of
+from propwise.plans.labels import FOLD_SEED, NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, customer_features_of
 from propwise.sources.schemas import FEATURE_PRODUCTS
 
 # Indicator families of the account features: (cleaned column, prefix, values).
@@ -131,17 +133,25 @@ def labelled_cleaned(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
 
 def training_table(spark: SparkSession, cleaned: DataFrame, log: DataFrame, labels: DataFrame,
                    label_month: str, start: str, cutoff: str,
-                   ratio: int = NEGATIVES_PER_POSITIVE, seed: int = RESAMPLE_SEED) -> DataFrame:
+                   ratio: int = NEGATIVES_PER_POSITIVE, seed: int = RESAMPLE_SEED,
+                   folds: int = 0, fold_seed: int = FOLD_SEED) -> DataFrame:
     """Resampled label-month records with features at the cutoff.
 
     Features use the unsampled history; resampling happens before the joins
     so only the sampled rows are widened.  Keeps ``row_id`` for fold joins.
+    With ``folds`` the rows also get a class-balanced ``fold``, assigned on the
+    narrow resampled anchor (record number and label are all it needs).  The
+    anchor is read twice, to rank and to join back, so it is written once.
     """
     train = labelled_cleaned(cleaned, labels)
     window = train.where(F.col("month").between(month_literal(start), month_literal(cutoff)))
     snap = window.where(F.col("month") == month_literal(label_month)).select(
         "row_id", "label", "cust_id", "open_date")
     sampled = negative_resample(spark, snap, ratio, seed)
+    if folds:
+        sampled = sampled.checkpoint()
+        fold_of = stratified_folds(sampled, folds, fold_seed).select("row_id", "fold")
+        sampled = sampled.join(fold_of, "row_id", "left")
     account = account_features_of(window, start, cutoff)
     customer = customer_features_of(window, start, cutoff, month=F.col("month"))
     train_log = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(start))
@@ -178,11 +188,14 @@ def inputs(spark: SparkSession, data_dir: str):
 
     The cleaned tables feed several feature builders for training and scoring,
     so they are checkpointed once (written to the shared checkpoint folder)
-    instead of re-running the joint cleaning inside every plan.
+    instead of re-running the joint cleaning inside every plan.  The two
+    cleanings are independent jobs, so they are written from two driver
+    threads at once and their small stages share the cluster.
     """
-    cleaned = clean_profile_frame(spark, data_dir).checkpoint()
-    log = clean_log_frame(spark, data_dir).checkpoint()
-    return cleaned, log, labels_by_record(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cleaned = pool.submit(lambda: clean_profile_frame(spark, data_dir).checkpoint())
+        log = pool.submit(lambda: clean_log_frame(spark, data_dir).checkpoint())
+        return cleaned.result(), log.result(), labels_by_record(spark, data_dir)
 
 
 def training_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:

@@ -10,6 +10,7 @@ the 1:6 negative resampling.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 from propwise.functions import add_months_text, month_literal
 from propwise.operators.gbt import FoldModel, GBTParams, fit_folds, probability
 from propwise.operators.metrics import log_loss, roc_auc
-from propwise.operators.sampling import stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates
 from propwise.plans.features import (account_features_of, assemble, attach_features, inputs,
                                      labelled_cleaned, product_features_of, scoring_table,
                                      training_table)
-from propwise.plans.labels import FOLD_SEED, N_FOLDS, customer_features_of
+from propwise.plans.labels import N_FOLDS, customer_features_of
 from propwise.session import run_folder
 from propwise.sources.sinks import read_scores_csv, write_scores_csv
 
@@ -55,15 +55,9 @@ class TrainedRun:
         return scored.withColumn("score", sum(cols, F.lit(0.0)) / F.lit(len(cols)))
 
 
-def with_folds(train: DataFrame, k: int = N_FOLDS, seed: int = FOLD_SEED) -> DataFrame:
-    """Attach each training row's fold by record number, so copies share it."""
-    folds = stratified_folds(train, k, seed).select("row_id", "fold")
-    return train.join(folds, "row_id", "left")
-
-
 def train_run(spark: SparkSession, cleaned: DataFrame, log_df: DataFrame, labels: DataFrame,
               label_month: str, start: str, cutoff: str, params: GBTParams) -> TrainedRun:
-    table = with_folds(training_table(spark, cleaned, log_df, labels, label_month, start, cutoff))
+    table = training_table(spark, cleaned, log_df, labels, label_month, start, cutoff, folds=N_FOLDS)
     train = assemble(table).checkpoint()
     return TrainedRun(train, None, fit_folds(train, params, N_FOLDS))
 
@@ -72,19 +66,34 @@ _RUNS: dict = {}
 
 
 def trained(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES,
-            params: GBTParams = DEFAULT_PARAMS) -> TrainedRun:
+            params: GBTParams = DEFAULT_PARAMS, scoring: bool = False) -> TrainedRun:
     """The fold ensemble for one data folder, trained once per session and
-    shared by the jobs that read it."""
+    shared by the jobs that read it.
+
+    With ``scoring`` the assembled scoring table is built too, from a second
+    driver thread while the folds train (the two only share the cleaned
+    inputs), so its jobs fill the slots the small boosting stages leave free.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), dates, params)
-    if key not in _RUNS:
+    run = _RUNS.get(key)
+    if run is None or (scoring and run.scoring is None):
         cleaned, log_df, labels = inputs(spark, data_dir)
-        run = train_run(spark, cleaned, log_df, labels, dates.label_month, dates.start, dates.cutoff, params)
-        run.scoring = assemble(scoring_table(cleaned, log_df, labels, dates)).checkpoint()
-        for fm in run.folds:
-            log.info("fold %d: best round %d of %d, held-out log loss %.5f",
-                     fm.fold, fm.best_round, fm.rounds, fm.best_log_loss)
+
+        def build_scoring() -> DataFrame:
+            return assemble(scoring_table(cleaned, log_df, labels, dates)).checkpoint()
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            pending = pool.submit(build_scoring) if scoring else None
+            if run is None:
+                run = train_run(spark, cleaned, log_df, labels, dates.label_month, dates.start,
+                                dates.cutoff, params)
+                for fm in run.folds:
+                    log.info("fold %d: best round %d of %d, held-out log loss %.5f",
+                             fm.fold, fm.best_round, fm.rounds, fm.best_log_loss)
+            if pending is not None:
+                run.scoring = pending.result()
         _RUNS[key] = run
-    return _RUNS[key]
+    return run
 
 
 def gbt_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +114,7 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring record's five fold probabilities and their mean."""
-    run = trained(spark, data_dir)
+    run = trained(spark, data_dir, scoring=True)
     return run.ensemble(run.scoring).select("row_id", "cust_id", *[f"p_{i}" for i in range(N_FOLDS)], "score")
 
 
@@ -123,7 +132,7 @@ def propensity_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     Logs the per-fold and mean held-out log loss, writes ``cust_id, score`` as
     headerless CSV and returns the rows read back from it.
     """
-    run = trained(spark, data_dir)
+    run = trained(spark, data_dir, scoring=True)
     for r in fold_report(run).collect():
         log.info("held-out log loss %s: %s", "mean" if r["fold"] is None else f"fold {r['fold']}", r["log_loss"])
     scores = run.ensemble(run.scoring).groupBy("cust_id").agg(F.max("score").alias("score"))
@@ -152,15 +161,26 @@ def evaluation_table(cleaned: DataFrame, log_df: DataFrame, labels: DataFrame, m
 
 def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BACKTEST_MONTHS),
                             start: str = DEFAULT_DATES.start, params: GBTParams = DEFAULT_PARAMS) -> DataFrame:
-    """Retrain at each label month and measure ROC AUC on the next month's records."""
+    """Retrain at each label month and measure ROC AUC on the next month's records.
+
+    The cutoffs share the cleaned inputs and nothing else, so each is trained
+    and evaluated from its own driver thread; the many small boosting jobs of
+    the five runs interleave on the cluster instead of queueing behind each
+    other.  Each run's one-row result is written before the runs are stacked.
+    """
     cleaned, log_df, labels = inputs(spark, data_dir)
-    results = None
-    for label_month in months:
+
+    def backtest(label_month: str) -> DataFrame:
         run = train_run(spark, cleaned, log_df, labels, label_month, start, label_month, params)
         next_month = add_months_text(label_month, 1)
         evaluation = assemble(evaluation_table(cleaned, log_df, labels, next_month, start)).checkpoint()
         auc = roc_auc(run.ensemble(evaluation), "label", "score").select(
             F.lit(label_month).alias("label_month"), "positives", "negatives", "auc")
-        auc = auc.checkpoint()
-        results = auc if results is None else results.unionByName(auc)
+        return auc.checkpoint()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(months))) as pool:
+        parts = list(pool.map(backtest, months))
+    results = parts[0]
+    for part in parts[1:]:
+        results = results.unionByName(part)
     return results

@@ -31,15 +31,31 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    task slots.
+
+    A table stored as a few unsplittable files (one row group each) is read by
+    that many tasks, and every row-wise step before the first shuffle (string
+    cleaning, parsing) would run on them alone.  A large table already yields
+    many splits and is returned unchanged, so no extra shuffle happens at scale.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None, verify: bool = True) -> DataFrame:
     """Read one landing table with its declared schema.
 
     The stored schema comes from the Parquet footers only (no data is scanned
     to infer it); with ``verify`` a missing or mistyped column fails the read.
+    An under-split scan is spread over the task slots (see ``spread``).
     """
     declared = schema or TABLES[name]
     path = table_path(data_dir, name)
     if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    return spread(spark, spark.read.schema(declared).parquet(path))
