@@ -48,7 +48,12 @@ class KeyedTable:
         self._write(out)
 
     def _write(self, out: DataFrame) -> None:
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Write batch folders.  Rebalancing on the batch column gathers each
+        batch's rows into few tasks (few files per folder); adaptive execution
+        splits a batch that is far larger than the rest instead of leaving it
+        to one task."""
+        (out.hint("rebalance", BATCH_COL)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL).parquet(self.path))
 
     def read(self) -> DataFrame:

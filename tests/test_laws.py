@@ -170,8 +170,8 @@ def test_upsert_rerun_is_idempotent(spark, sf001, tmp_path):
     first = Counter(map(tuple, upserts.account_month_upsert(spark, sf001, path).collect()))
     table = upserts.account_month_table(spark, path)
     records = upserts.account_month_records(read_table(spark, sf001, "acct_profile"))
-    day = records.select("load_day").orderBy("load_day").first()[0]
-    table.merge(records.where(F.col("load_day") == day), f"acct_profile_{day}")
+    month = records.select("load_month").orderBy("load_month").first()[0]
+    table.merge(records.where(F.col("load_month") == month), f"acct_profile_{month}")
     assert Counter(map(tuple, table.read().select(*upserts.UPSERT_COLUMNS).collect())) == first
 
 
