@@ -20,7 +20,7 @@ from propwise.operators.kmeans import fit_bands
 from propwise.plans.base import table
 from propwise.session import stable_folder
 from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, UNUSED_PROFILE_COLUMNS
-from propwise.sources.tables import read_table
+from propwise.sources.tables import read_table, spread
 
 # Number of k-means bands for age and tenure.
 AGE_BANDS = 5
@@ -62,7 +62,9 @@ def clean_profiles(train: DataFrame, test: DataFrame) -> DataFrame:
     then the overall mode; small codes get constant defaults; unused columns
     are dropped.
     """
-    both = tag_origins(train.drop(*UNUSED_PROFILE_COLUMNS), test.drop(*UNUSED_PROFILE_COLUMNS))
+    spark = train.sparkSession
+    both = tag_origins(spread(spark, train.drop(*UNUSED_PROFILE_COLUMNS)),
+                       spread(spark, test.drop(*UNUSED_PROFILE_COLUMNS)))
     strings = [f.name for f in both.schema.fields
                if isinstance(f.dataType, T.StringType) and f.name != "origin"]
     cleaned = both.select(*[strip_ws(c).alias(c) if c in strings else F.col(c) for c in both.columns])

@@ -17,6 +17,7 @@ from propwise.operators.kmeans import fit_bands
 from propwise.operators.latest import latest_by
 from propwise.plans.base import DEFAULT_DATES, table, with_keys
 from propwise.plans.sql import dec, month, ws
+from propwise.sources.tables import spread
 from propwise.sources.schemas import UNUSED_PROFILE_COLUMNS
 
 # Month intervals [lo, hi) for tenure indicators.
@@ -43,7 +44,7 @@ from acct_profile
 
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string column of the training profile without any whitespace."""
-    df = table(spark, data_dir, "acct_profile")
+    df = spread(spark, table(spark, data_dir, "acct_profile"))
     return df.select(*[strip_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
                        else F.col(f.name) for f in df.schema.fields
                        if isinstance(f.dataType, T.StringType) or f.name in ("row_id", "cust_id")])

@@ -19,17 +19,18 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
-                  app_name: str = "propwise") -> SparkSession:
+                  app_name: str = "propwise", conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one in
-    ``spark.checkpoint.dir`` already.
+    ``spark.checkpoint.dir`` already.  ``conf`` adds deployment settings such
+    as memory sizes; they only take effect when this call starts the JVM.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not _conf_checkpoint_dir(spark):

@@ -39,6 +39,8 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     that many tasks, and every row-wise step before the first shuffle (string
     cleaning, parsing) would run on them alone.  A large table already yields
     many splits and is returned unchanged, so no extra shuffle happens at scale.
+    Jobs apply it only before heavy row-wise work: a plain aggregate combines
+    within the few scan tasks more cheaply than it shuffles the rows.
     """
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
@@ -52,10 +54,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
     The stored schema comes from the Parquet footers only (no data is scanned
     to infer it); with ``verify`` a missing or mistyped column fails the read.
-    An under-split scan is spread over the task slots (see ``spread``).
     """
     declared = schema or TABLES[name]
     path = table_path(data_dir, name)
     if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
-    return spread(spark, spark.read.schema(declared).parquet(path))
+    return spark.read.schema(declared).parquet(path)

@@ -21,8 +21,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Local tasks share the driver's heap, so it is sized above Spark's 1 GB default.
     session = build_session("local[8]", shuffle_partitions=8,
-                            checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+                            checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+                            conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
