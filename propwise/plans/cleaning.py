@@ -20,7 +20,7 @@ from propwise.operators.kmeans import fit_bands
 from propwise.plans.base import table
 from propwise.session import stable_folder
 from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, UNUSED_PROFILE_COLUMNS
-from propwise.sources.tables import read_table, spread
+from propwise.sources.tables import read_csv_table, read_table, spread, table_path
 
 # Number of k-means bands for age and tenure.
 AGE_BANDS = 5
@@ -188,5 +188,18 @@ def raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def ingest_csv_landing(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the job's five inputs from headered comma-separated exports into
+    Parquet tables (``<out_dir>/<name>.parquet``) with their declared types,
+    and report each stored table's record count.
+
+    Every job reads the Parquet copies, so the text is parsed once; the stored
+    tables keep the exports' padding and odd spellings for the cleaning jobs.
+    """
+    for name in PROPENSITY_INPUTS:
+        read_csv_table(spark, csv_dir, name).write.mode("overwrite").parquet(table_path(out_dir, name))
+    return raw_file_ingest(spark, out_dir)
+
+
 RAW_FILE_INGEST_SQL = " union all ".join(
     f"select '{t}' as \"table\", count(*) as rows from {t}" for t in PROPENSITY_INPUTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propwise.sources.schemas import TABLES
@@ -60,3 +61,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if verify:
         check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
+
+
+def csv_table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.csv"
+
+
+def read_csv_table(spark: SparkSession, data_dir: str, name: str,
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Read one landing table exported as comma-separated text with a header
+    (``<name>.csv``, one file or a folder of part files).
+
+    Columns are matched to the declared schema by header name, in any order,
+    and cast to their declared types; a value that does not fit its type
+    reads as null and the record is kept.  Values keep their padding (the
+    cleaning jobs strip it), and quoted values may span lines.  A declared
+    column missing from the header fails the read.
+    """
+    declared = schema or TABLES[name]
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("multiLine", True).option("escape", '"')
+           .csv(csv_table_path(data_dir, name)))
+    missing = [f.name for f in declared.fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing column " + ", missing column ".join(missing))
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def write_csv_table(df: DataFrame, data_dir: str, name: str) -> None:
+    """Write a table as headered comma-separated part files, keeping padding,
+    microsecond timestamps, and null (empty field) apart from empty text."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+       .csv(csv_table_path(data_dir, name)))

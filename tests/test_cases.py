@@ -18,6 +18,7 @@ from propwise.operators.latest import latest_by
 from propwise.operators.metrics import log_loss, roc_auc
 from propwise.operators.sampling import EmptyClass, negative_resample, stratified_folds
 from propwise.plans.impressions import bin_count_ratios_of, click_counts_of
+from propwise.sources.tables import read_csv_table
 
 
 def test_strip_removes_all_whitespace(spark):
@@ -180,3 +181,15 @@ def test_best_round_patience():
     assert best_round(losses, 200) == (7, 7)
     assert best_round(losses, 2) == (3, 5)
     assert math.isclose(losses[best_round(losses, 2)[0] - 1], 3)
+
+
+def test_csv_reader_keeps_padding_and_casts_by_name(spark, tmp_path):
+    # Made-up export for the test: columns out of order, padded text, a quoted
+    # value with a line break and a number that does not parse.
+    (tmp_path / "profile_flags.csv").write_text('label,row_id\n1,7\n x,8\n"0",9\n')
+    got = sorted((r.row_id, r.label) for r in read_csv_table(spark, str(tmp_path), "profile_flags").collect())
+    assert got == [(7, 1), (8, None), (9, 0)]
+    (tmp_path / "campaign_scores.csv").write_text(
+        'cust_id,campaign_month,open_date,score,responded\n5," 2016-01","2015\n-02",0.25,1\n')
+    row = read_csv_table(spark, str(tmp_path), "campaign_scores").first()
+    assert (row.cust_id, row.campaign_month, row.open_date, row.score) == (5, " 2016-01", "2015\n-02", 0.25)
