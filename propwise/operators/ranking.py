@@ -81,6 +81,13 @@ def sums_before(df: DataFrame, bucket: str, order_cols: Sequence[str],
     return joined.drop(*[f"_off_{v}" for v in value_cols], *[f"_in_{v}" for v in value_cols])
 
 
+def rank_bits(rows: int, rows_per_bucket: int = 1 << 20, low: int = 10, high: int = 20) -> int:
+    """Hash-bucket bits that keep about ``rows_per_bucket`` rows in each bucket
+    (each bucket is ranked by one task), between ``low`` and ``high``."""
+    need = max(1, -(-rows // rows_per_bucket))
+    return min(high, max(low, (need - 1).bit_length()))
+
+
 def hash_rank(df: DataFrame, seed: int, key: str, group_cols: Sequence[str] = (),
               bits: int = 10, rank_col: str = "rank") -> DataFrame:
     """0-based rank of each row within its group in a seeded shuffled order.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.operators.ranking import hash_rank
+from propwise.operators.ranking import hash_rank, rank_bits
 
 
 class EmptyClass(ValueError):
@@ -31,7 +31,8 @@ def negative_resample(spark: SparkSession, labelled: DataFrame, ratio: int = 6,
         raise EmptyClass(f"resampling needs both classes: {positives_n} positive, "
                          f"{negatives_n} negative rows")
     positives = rows.where(F.col(label) == 1)
-    numbered = hash_rank(rows.where(F.col(label) == 0), seed, key, rank_col="_idx")
+    numbered = hash_rank(rows.where(F.col(label) == 0), seed, key, rank_col="_idx",
+                         bits=rank_bits(negatives_n))
     draws = (spark.range(ratio * positives_n).select(
         F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")),
                F.lit(negatives_n)).alias("_idx")))

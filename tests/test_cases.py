@@ -18,6 +18,7 @@ from propwise.operators.latest import latest_by
 from propwise.operators.metrics import log_loss, roc_auc
 from propwise.operators.sampling import EmptyClass, negative_resample, stratified_folds
 from propwise.plans.impressions import bin_count_ratios_of, click_counts_of
+from propwise.operators.ranking import hash_rank, rank_bits
 from propwise.sources.tables import read_csv_table
 
 
@@ -193,3 +194,21 @@ def test_csv_reader_keeps_padding_and_casts_by_name(spark, tmp_path):
         'cust_id,campaign_month,open_date,score,responded\n5," 2016-01","2015\n-02",0.25,1\n')
     row = read_csv_table(spark, str(tmp_path), "campaign_scores").first()
     assert (row.cust_id, row.campaign_month, row.open_date, row.score) == (5, " 2016-01", "2015\n-02", 0.25)
+
+
+def test_hash_rank_exact_for_any_bucket_count(spark):
+    # Made-up rows for the test: two groups, repeated keys are copies.
+    rows = [(k % 2, k) for k in range(300)] + [(1, 7), (1, 7)]
+    df = spark.createDataFrame(rows, "g int, k long")
+    ranks = [sorted((r.g, r.k, r.rank) for r in hash_rank(df, 5, "k", ["g"], bits=b).collect())
+             for b in (1, 4, 12)]
+    assert ranks[0] == ranks[1] == ranks[2]
+    for g in (0, 1):
+        got = sorted(r for gg, _, r in ranks[0] if gg == g)
+        n = sum(1 for gg, _ in rows if gg == g)
+        assert len(got) == n and got[0] == 0 and got[-1] == n - 1
+
+
+def test_rank_bits_grows_with_rows():
+    assert rank_bits(0) == 10 and rank_bits(1 << 20) == 10
+    assert rank_bits((1 << 30) + 1) == 11 and rank_bits(1 << 60) == 20
