@@ -4,9 +4,9 @@ A window ordered over a whole table (or over one of two classes) sends every
 row to one task.  Here rows are split into buckets by an expression that is
 non-decreasing in the ordering, each bucket is ranked by its own window, and
 the buckets' cumulative totals (a table of buckets x groups rows) are joined
-back as offsets.  Bucket expressions are derived from the data deterministically
-(hash bits or exact min/max), so a recomputed task puts every row in the same
-bucket.
+back as offsets.  Bucket expressions are fixed before the job runs (hash bits,
+or cut points computed once and embedded in the plan), so a recomputed task
+puts every row in the same bucket.
 """
 
 from __future__ import annotations
@@ -29,27 +29,6 @@ def hash_bucket(order: Column, bits: int) -> Column:
     return F.shiftrightunsigned(order, HASH_BITS - bits).cast("int")
 
 
-def linear_bucket(df: DataFrame, value: str, n_buckets: int,
-                  group_cols: Sequence[str] = ()) -> DataFrame:
-    """Add ``_bucket``: ``floor((v - min) / (max - min) * n)`` with the exact
-    min and max of ``value`` (per group when given), so it is monotone in ``v``.
-    """
-    group_cols = list(group_cols)
-    if group_cols:
-        bounds = df.groupBy(*group_cols).agg(F.min(value).alias("_lo"),
-                                             F.max(value).alias("_hi"))
-        out = df.join(bounds, group_cols, "left")
-    else:
-        bounds = df.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi")))
-        out = (df.withColumn("_b", bounds.scalar())
-                 .withColumn("_lo", F.col("_b.lo")).withColumn("_hi", F.col("_b.hi"))
-                 .drop("_b"))
-    width = F.col("_hi") - F.col("_lo")
-    pos = F.coalesce(F.try_divide(F.col(value) - F.col("_lo"), width), F.lit(0.0))
-    bucket = F.least(F.floor(pos * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
-    return out.withColumn("_bucket", bucket).drop("_lo", "_hi")
-
-
 def sums_before(df: DataFrame, bucket: str, order_cols: Sequence[str],
                 value_cols: Sequence[str], group_cols: Sequence[str] = (),
                 suffix: str = "_before") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +214,19 @@ def test_hash_rank_exact_for_any_bucket_count(spark):
 def test_rank_bits_grows_with_rows():
     assert rank_bits(0) == 10 and rank_bits(1 << 20) == 10
     assert rank_bits((1 << 30) + 1) == 11 and rank_bits(1 << 60) == 20
+
+
+def test_auc_matches_all_pairs_on_crowded_scores(spark):
+    # Made-up scores for the test: most crowd near 0.01 with many ties, two groups.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        s = float(np.round(0.01 + rng.exponential(0.002), 4)) if i % 5 else float(rng.random())
+        rows.append((i % 2, int(rng.random() < 0.3 + 0.4 * s), s))
+    df = spark.createDataFrame(rows, "g int, y int, p double")
+    got = {r.g: r.auc for r in roc_auc(df, "y", "p", ["g"], n_buckets=8).collect()}
+    for g in (0, 1):
+        pos = [p for gg, y, p in rows if gg == g and y == 1]
+        neg = [p for gg, y, p in rows if gg == g and y == 0]
+        pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        assert got[g] == pytest.approx(pairs / (len(pos) * len(neg)), abs=1e-12)
