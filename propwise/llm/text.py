@@ -96,6 +96,13 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def cut_spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words cut again at byte positions inside them, with each row's first piece."""
+    cuts = cuts[offsets[np.searchsorted(offsets, cuts)] != cuts]
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each byte span; ``fold_case`` reads A-Z as a-z."""
     up, down = powers(len(data) + 1)

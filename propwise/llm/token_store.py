@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.llm.store import open_folder, stored
-from propwise.llm.text import gather, mix, slices, span_hashes, words
+from propwise.llm.text import cut_spans, gather, mix, slices, span_hashes, words
 from propwise.session import run_folder
 
 END_ID = 2
@@ -143,10 +143,7 @@ class WordEncoder:
         distinct words without their closing marks.
         """
         starts, ends, _ = words(data, offsets)
-        cuts = np.flatnonzero(_PLAIN[data[:-1]] & _MARK[data[1:]]) + 1
-        cuts = cuts[offsets[np.searchsorted(offsets, cuts)] != cuts]
-        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-        return starts, ends, np.searchsorted(starts, offsets)
+        return cut_spans(starts, ends, offsets, np.flatnonzero(_PLAIN[data[:-1]] & _MARK[data[1:]]) + 1)
 
 
 _PLAIN, _MARK = np.zeros(256, bool), np.zeros(256, bool)
