@@ -135,6 +135,20 @@ def grade(docs: DataFrame, model: OrdinalModel, least_tail: float = LEAST_TAIL)
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, expected_grade double, p_good double, kept boolean")
 
 
+def keep_good(docs: DataFrame, model: OrdinalModel, least_tail: float = LEAST_TAIL) -> DataFrame:
+    """The rows whose probability of the top grade is high enough, with all their columns."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column(at), 500_000):
+                rows, ids = features(data, offsets)
+                tail = model.tails(np.bincount(rows, model.weights[ids], minlength=end - first))[:, -1]
+                yield batch.slice(first, end - first).filter(pa.array(tail >= least_tail))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document, from a model of the labelled ones, and whether it is kept."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
