@@ -18,7 +18,7 @@ their sets' Jaccard similarity is at least 3/4.  The join is exact:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +60,13 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int32)
 
 
-def deal_shingles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def deal_shingles(batches: Iterator[pa.RecordBatch], buckets: int, find: Callable = text_shingles,
+                  kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
     """Send each distinct shingle of a slice to its bucket, with its document.
 
+    ``find`` gives the hashes to deal; they travel as ``kind``, whose loss of
+    bits can only make a shingle look shared that is not.
+
     Shingles that several documents of the slice hold go to those documents'
     own buckets at once (numbered from ``buckets``); their shingle bucket gets
     one entry for all, so a very common shingle floods no bucket.
@@ -70,7 +74,7 @@ def deal_shingles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
     for batch in batches:
         for first, end, data, offsets in slices(batch.column(1)):
             ids, number = np.unique(batch.column(0)[first:end].to_numpy(), return_inverse=True)
-            hashes, rows = text_shingles(data, offsets)
+            hashes, rows = find(data, offsets)
             order = np.argsort(hashes)
             hashes, owner = hashes[order], number[rows[order]]
             by_doc = np.argsort(owner.astype(np.uint16) if len(ids) < 1 << 16 else owner, kind="stable")
@@ -85,14 +89,14 @@ def deal_shingles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
             common[order] = same[:-1] | same[1:] if len(ordered) else common
             docs = ids[owner]
             if common.any():
-                yield _parts(_bucket(docs[common], buckets).astype(np.int32) + buckets, docs[common], hashes[common])
+                yield _parts(_bucket(docs[common], buckets).astype(np.int32) + buckets, docs[common], hashes[common].astype(kind))
                 once = np.unique(hashes[common])
-                yield _parts(_bucket(once, buckets), np.full(len(once), SHARED), once)
+                yield _parts(_bucket(once, buckets), np.full(len(once), SHARED), once.astype(kind))
             if not common.all():
-                yield _parts(_bucket(hashes[~common], buckets), docs[~common], hashes[~common])
+                yield _parts(_bucket(hashes[~common], buckets), docs[~common], hashes[~common].astype(kind))
 
 
-def keep_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def keep_shared(batches: Iterator[pa.RecordBatch], buckets: int, kind: type = np.uint64) -> Iterator[pa.RecordBatch]:
     """Return the shingles that at least two documents hold to their documents' buckets."""
     docs, hashes = [], []
     for batch in batches:
@@ -101,8 +105,8 @@ def keep_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
             yield batch.filter(pa.array(own))
         batch = batch.filter(pa.array(~own))
         docs.append(np.repeat(unpack(batch.column(1), np.int64), unpack(batch.column(2), np.int32)))
-        hashes.append(unpack(batch.column(3), np.uint64))
-    docs, hashes = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([*hashes, np.zeros(0, np.uint64)]).astype(np.uint64)
+        hashes.append(unpack(batch.column(3), kind))
+    docs, hashes = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([*hashes, np.zeros(0, kind)]).astype(kind)
     order = np.argsort(hashes)
     docs, hashes = docs[order], hashes[order]
     heads = run_lengths(hashes)

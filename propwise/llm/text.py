@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1

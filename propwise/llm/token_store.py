@@ -85,8 +85,8 @@ class WordEncoder:
     """
 
     path: str
-    capacity: int = 2_000_000
-    slots: int = 1 << 22
+    capacity: int = 700_000
+    slots: int = 1 << 21
     keys: np.ndarray = field(init=False)
     values: np.ndarray = field(init=False)
 
@@ -104,7 +104,7 @@ class WordEncoder:
 
     def _learn(self, texts: list[str]) -> np.ndarray:
         """Encode new words; returns their numbers in the table."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [e.ids for a in range(0, len(texts), 5000) for e in self.tokenizer.encode_batch_fast(texts[a:a + 5000], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
         n = len(self.starts)
