@@ -53,10 +53,9 @@ def canonical_code(c) -> Column:
     shortest decimal; non-numeric text is kept as stripped.
     """
     s = strip_ws(c)
-    d = s.cast("double")
-    integral = F.when(F.abs(d) < F.lit(1e15),
-                      F.when(d == F.floor(d), d.cast("long").cast("string")))
-    return F.when(s.rlike(DECIMAL_PATTERN), F.coalesce(integral, d.cast("string"))).otherwise(s)
+    # Taken from the text itself, so codes of any length keep all their digits.
+    plain = F.regexp_replace(s, r"^\+?(-?)0*([0-9]+)(?:\.0*|(\.[0-9]*[1-9])0*)?$", "$1$2$3")
+    return F.when(s.rlike(DECIMAL_PATTERN), F.when(plain == "-0", "0").otherwise(plain)).otherwise(s)
 
 
 def category_token(c) -> Column:

@@ -1,12 +1,9 @@
 """A keyed table that takes batches of upserts.
 
-Each applied batch writes its own winners (one row per key) to its own
-folder, ``batch=<id>``; applying the same batch again overwrites that folder,
-so a re-run changes nothing.  Reading keeps, per key, the row that is greatest
-by the table's ordering over all applied batches, so batch order does not
-matter.  Each write touches only its batch's rows, not the whole table;
-``compact`` folds the applied batches into one snapshot when reads should get
-cheaper.
+Each applied batch appends its own winners (one row per key), so no load
+erases another's records, whatever day or month they share.  Reading keeps, per
+key, the row that is greatest by the table's ordering over all applied batches,
+so neither batch order nor a repeated batch matters.
 """
 
 from __future__ import annotations
@@ -35,7 +32,7 @@ class KeyedTable:
         return latest_by(batch, self.keys, self.order, values)
 
     def merge(self, batch: DataFrame, batch_id) -> None:
-        """Apply one batch; re-applying the same batch id replaces its folder."""
+        """Apply one batch; applying it again changes nothing that is read."""
         out = self._winners(batch).withColumn(BATCH_COL, F.lit(str(batch_id)))
         self._write(out)
 
@@ -48,23 +45,9 @@ class KeyedTable:
         self._write(out)
 
     def _write(self, out: DataFrame) -> None:
-        """Write batch folders.  Rebalancing on the batch column gathers each
-        batch's rows into few tasks (few files per folder); adaptive execution
-        splits a batch that is far larger than the rest instead of leaving it
-        to one task."""
-        (out.hint("rebalance", BATCH_COL)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL).parquet(self.path))
+        out.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The current table: per key, the greatest row over applied batches."""
         stored = self.spark.read.parquet(self.path).drop(BATCH_COL)
         return self._winners(stored).select(*self.columns)
-
-    def compact(self, snapshot_id: str = "compacted") -> DataFrame:
-        """Write the current table as one batch folder and return it."""
-        current = self.read()
-        target = f"{self.path}_{snapshot_id}"
-        current.withColumn(BATCH_COL, F.lit(snapshot_id)).write.mode("overwrite") \
-               .partitionBy(BATCH_COL).parquet(target)
-        return self.spark.read.parquet(target).drop(BATCH_COL)

@@ -13,7 +13,7 @@ from propwise.plans.base import table
 DEVICES = ["ios", "android", "web", "atm", "tablet", "unknown"]
 
 # Impressions before this instant (UTC) are the history of the offer click share.
-CTR_HISTORY_END = "2016-01-01 00:00:00"
+CTR_HISTORY_END = "2016-01-01 00:00:00+00:00"
 
 
 def click_counts_of(df: DataFrame, category: str) -> DataFrame:

@@ -26,19 +26,19 @@ def account_month_table(spark: SparkSession, path: str) -> KeyedTable:
 def account_month_records(df: DataFrame) -> DataFrame:
     return df.select("cust_id", open_date_key("open_date").alias("_open_key"), "open_date",
                      month_date("month").alias("month"), "row_id", "segment", "activity", "loaded_at",
-                     F.date_format("loaded_at", "yyyy-MM").alias("load_month"))
+                     F.floor(F.unix_seconds("loaded_at") / 86400).alias("load_day"))
 
 
 def account_month_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge training, then scoring, profile loads into the account-month table
-    in batches by calendar month of arrival, and return the merged table.
+    in batches by UTC day of arrival, and return the merged table.
 
     The winner per key depends only on the record ordering, not on how loads
-    are grouped into batches; monthly batches keep the folder count small."""
+    are grouped into batches."""
     target = account_month_table(spark, path or run_folder(spark, "account_month_upsert"))
     for name in ("acct_profile", "score_profile"):
         records = account_month_records(table(spark, data_dir, name))
-        batches = records.withColumn("load_batch", F.concat(F.lit(f"{name}_"), F.col("load_month")))
+        batches = records.withColumn("load_batch", F.concat(F.lit(f"{name}_"), F.col("load_day").cast("string")))
         target.merge_batches(batches, "load_batch")
     return target.read().select(*UPSERT_COLUMNS)
 

@@ -26,7 +26,7 @@ def daily_counts(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     return (rows.groupBy("offer_code", F.window("shown_at", "1 day").alias("w"))
                 .agg(F.count(F.lit(1)).alias("impressions"),
                      F.count_if(F.col("click") > 0).alias("clicks"))
-                .select("offer_code", F.to_date(F.col("w.start")).alias("day"), "impressions", "clicks"))
+                .select("offer_code", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "impressions", "clicks"))
 
 
 def start_offer_clicks(spark: SparkSession, stream: DataFrame, target_path: str,
