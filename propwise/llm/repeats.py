@@ -30,6 +30,7 @@ from propwise.llm.text import CODES, buffers, gather, mix, powers, slices
 LENGTH = 50
 GRAM = 20
 SORT_WINDOWS = 400_000
+WINDOW_FIELDS = ["bucket", "names", "rows", "ids", "places", "counts", "bytes"]
 SPANS = "row long, start long, end long"
 
 
@@ -90,8 +91,8 @@ def shared_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
             if len(bucket):
                 size = count + LENGTH - 1
                 text = data[gather(at, size)]
-                info = np.column_stack([name.view(np.int64), keys[first:end][row], ids[first:end][row], at - offsets[row], count]).ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), pack(info, cuts * 5), pack(text, np.concatenate([[0], np.cumsum(size)])[cuts])], ["bucket", "runs", "bytes"])
+                runs = (name.astype(np.uint32), keys[first:end][row], ids[first:end][row], (at - offsets[row]).astype(np.int32), count.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), *[pack(x, cuts) for x in runs], pack(text, np.concatenate([[0], np.cumsum(size)])[cuts])], WINDOW_FIELDS)
 
 
 def equal_windows(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +119,9 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Spans of windows that also start in a document with a smaller id."""
     runs, texts = [np.zeros((0, 5), np.int64)], [np.zeros(0, np.uint8)]
     for batch in batches:
-        runs.append(unpack(batch.column(1), np.int64).reshape(-1, 5))
-        texts.append(unpack(batch.column(2), np.uint8))
+        kinds = (np.uint32, np.int64, np.int64, np.int32, np.int32)
+        runs.append(np.column_stack([unpack(batch.column(i), kind).astype(np.int64) for i, kind in enumerate(kinds, 1)]))
+        texts.append(unpack(batch.column(6), np.uint8))
     runs, text = np.concatenate(runs), np.concatenate(texts)
     if not len(runs):
         return
@@ -179,7 +181,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names = stored(rows.select("key", "text").mapInArrow(lambda b: deal_shingles(b, buckets, _names, np.uint32), PART).repartition(buckets, "bucket")
                    .mapInArrow(lambda b: keep_shared(b, buckets, np.uint32), PART).repartition(buckets, "bucket")
                    .mapInArrow(gather_names, "key long, names binary"), "shared-names")
-    windows = rows.join(names, "key").select("key", "id", "text", "names").mapInArrow(lambda b: shared_windows(b, buckets), "bucket int, runs binary, bytes binary")
+    windows = rows.join(names, "key").select("key", "id", "text", "names").mapInArrow(lambda b: shared_windows(b, buckets), "bucket int, " + ", ".join(f"{x} binary" for x in WINDOW_FIELDS[1:]))
     spans = windows.repartition(buckets, "bucket").mapInArrow(repeated_spans, SPANS)
     by_row = stored(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     found = rows.join(by_row, F.col("key") == F.col("row"), "left").select("id", "text", "spans")

@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame
 from propwise.session import run_folder
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new shared folder and read it back.
 
     Later plans start from the files, so lost executors repeat no earlier work,
     and the planner knows the table's size.
     """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, purpose), spark.conf.get(CLEAN_UP, "false")
+    # Nothing reads the write's shuffles once the table is complete.
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
