@@ -1,10 +1,11 @@
 """Licence notices inside documents.
 
-Every text is read as overlapping windows of eight words, that is of four
+Every text is read as overlapping windows of six words, that is of two
 five-word shingles, and each window gets ``BANDS`` MinHash values.  A window
-that shares one shingle in four with a notice agrees with it in a given band
-with probability 1/4 at least, so all bands miss it with a probability of at
-most (3/4)**24, a tenth of a percent; a longer notice spans more windows.
+that shares one shingle in two with a notice agrees with it in a given band
+with probability 1/2 at least, so all bands miss it with a probability of at
+most 2**-10, a tenth of a percent; a longer notice spans more windows.  Few,
+small bands also keep the generated filter short enough to be compiled.
 Documents with an agreeing window are then held against the notices' exact
 shingle sets.
 """
@@ -16,11 +17,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propwise.llm.columns import let, word_array
+from propwise.llm.columns import let
 from propwise.llm.store import stored
 
-BANDS = 24
-WINDOW = 4  # shingles
+BANDS = 10
+WINDOW = 2  # shingles
 LEAST_CONTAINMENT = 0.75
 
 # Wording of common public licence notices.
@@ -40,13 +41,13 @@ NOTICES = {
 
 def shingle_hashes(text: Column) -> Column:
     """Hashes of all five-word runs, with case and marks left out; a shorter text has none."""
-    plain = word_array(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    run = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 5), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(5)]))
+    plain = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1), "")
+    run = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - 4), lambda i: F.xxhash64(F.slice(w, i, 5)))
     return let(plain, lambda w: F.when(F.size(w) >= 5, run(w)).otherwise(F.expr("cast(array() as array<bigint>)")))
 
 
 def band_values(windows: DataFrame) -> DataFrame:
-    """MinHash values ``b0 ..`` of a column ``window`` of up to four shingle hashes."""
+    """MinHash values ``b0 ..`` of a column ``window`` of up to ``WINDOW`` shingle hashes."""
     cells = windows.select("*", *[F.get("window", k).alias(f"h{k}") for k in range(WINDOW)])
     least = lambda band: F.least(*[F.when(F.col(f"h{k}").isNotNull(), F.xxhash64(f"h{k}", F.lit(band))) for k in range(WINDOW)])
     return cells.select(*windows.drop("window").columns, *[least(b).alias(f"b{b}") for b in range(BANDS)])
