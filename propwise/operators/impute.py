@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propwise.session import run_folder
+
 
 def group_modes(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
                 suffix: str = "_mode") -> DataFrame:
@@ -39,11 +41,15 @@ def fill_group_mode(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
     """Fill each column from its key's mode, then from the mode of the
     key-filled column over all rows.  An all-null column stays null.
 
-    The per-key modes are joined back on the key; adaptive execution splits a
-    hot key's partition on the large side.
+    The per-key modes are written before they are joined back: an aggregate
+    between the shuffle and the join would keep adaptive execution from
+    splitting a hot key, and the planner then knows the modes' size.
     """
     cols, keys = list(cols), list(keys)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "group-modes")
     modes = group_modes(df, cols, keys)
+    modes.write.parquet(path)
+    modes = spark.read.schema(modes.schema).parquet(path)
     filled = df.join(modes, keys, "left")
     for c in cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"{c}_mode")))
