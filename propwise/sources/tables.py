@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,24 +68,31 @@ def csv_table_path(data_dir: str, name: str) -> str:
 
 
 def read_csv_table(spark: SparkSession, data_dir: str, name: str,
-                   schema: T.StructType | None = None) -> DataFrame:
+                   schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read one landing table exported as comma-separated text with a header
     (``<name>.csv``, one file or a folder of part files).
 
     Columns are matched to the declared schema by header name, in any order,
     and cast to their declared types; a value that does not fit its type
-    reads as null and the record is kept.  Values keep their padding (the
-    cleaning jobs strip it), and quoted values may span lines.  A declared
-    column missing from the header fails the read.
+    fails the read with its column and text, so no value is lost unseen.
+    Values keep their padding (the cleaning jobs strip it).  A declared column
+    missing from the header fails the read.  Large files are split over tasks,
+    unless ``multi_line`` allows quoted values to span lines.
     """
     declared = schema or TABLES[name]
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).option("escape", '"')
+           .option("multiLine", multi_line).option("escape", '"')
            .csv(csv_table_path(data_dir, name)))
     missing = [f.name for f in declared.fields if f.name not in raw.columns]
     if missing:
         raise SchemaMismatch(f"{name}: missing column " + ", missing column ".join(missing))
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in declared.fields])
+
+    def typed(field: T.StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        refuse = F.raise_error(F.concat(F.lit(f"{name}.{field.name} cannot hold '"), text, F.lit("'")))
+        return F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), refuse.cast(field.dataType))).alias(field.name)
+
+    return raw.select(*[typed(f) for f in declared.fields])
 
 
 def write_csv_table(df: DataFrame, data_dir: str, name: str) -> None:

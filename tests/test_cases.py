@@ -188,12 +188,16 @@ def test_best_round_patience():
 def test_csv_reader_keeps_padding_and_casts_by_name(spark, tmp_path):
     # Made-up export for the test: columns out of order, padded text, a quoted
     # value with a line break and a number that does not parse.
-    (tmp_path / "profile_flags.csv").write_text('label,row_id\n1,7\n x,8\n"0",9\n')
+    (tmp_path / "profile_flags.csv").write_text('label,row_id\n1,7\n,8\n"0",9\n')
     got = sorted((r.row_id, r.label) for r in read_csv_table(spark, str(tmp_path), "profile_flags").collect())
     assert got == [(7, 1), (8, None), (9, 0)]
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "profile_flags.csv").write_text("label,row_id\n1,7\n x,8\n")
+    with pytest.raises(Exception, match="profile_flags.label cannot hold ' x'"):
+        read_csv_table(spark, str(tmp_path / "bad"), "profile_flags").collect()
     (tmp_path / "campaign_scores.csv").write_text(
         'cust_id,campaign_month,open_date,score,responded\n5," 2016-01","2015\n-02",0.25,1\n')
-    row = read_csv_table(spark, str(tmp_path), "campaign_scores").first()
+    row = read_csv_table(spark, str(tmp_path), "campaign_scores", multi_line=True).first()
     assert (row.cust_id, row.campaign_month, row.open_date, row.score) == (5, " 2016-01", "2015\n-02", 0.25)
 
 
