@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propwise.session import written
+
 
 def one_hot_columns(value: Column, vocabulary: Sequence, prefix: str,
                     names: Sequence[str] | None = None) -> list[Column]:
@@ -48,9 +50,12 @@ def category_rate(history: DataFrame, category: str, label: str = "label",
 
 def minmax_scale(df: DataFrame, value: str, group_cols: Sequence[str],
                  out: str = "scaled") -> DataFrame:
-    """``(v - min) / (max - min)`` per group; 0 when the group's values are equal."""
+    """``(v - min) / (max - min)`` per group; 0 when the group's values are equal.
+
+    The bounds are written first, so rows are not shuffled to meet a small table.
+    """
     group_cols = list(group_cols)
-    bounds = df.groupBy(*group_cols).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    bounds = written(df.groupBy(*group_cols).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")), "bounds")
     return (df.join(bounds, group_cols, "left")
               .withColumn(out, F.coalesce(
                   F.try_divide(F.col(value) - F.col("_lo"), F.col("_hi") - F.col("_lo")),

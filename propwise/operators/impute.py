@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propwise.session import run_folder
+from propwise.session import written
 
 
 def group_modes(df: DataFrame, cols: Sequence[str], keys: Sequence[str],
@@ -46,11 +46,7 @@ def fill_group_mode(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) ->
     splitting a hot key, and the planner then knows the modes' size.
     """
     cols, keys = list(cols), list(keys)
-    spark, path = df.sparkSession, run_folder(df.sparkSession, "group-modes")
-    modes = group_modes(df, cols, keys)
-    modes.write.parquet(path)
-    modes = spark.read.schema(modes.schema).parquet(path)
-    filled = df.join(modes, keys, "left")
+    filled = df.join(written(group_modes(df, cols, keys), "group-modes"), keys, "left")
     for c in cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"{c}_mode")))
     filled = filled.drop(*[f"{c}_mode" for c in cols])

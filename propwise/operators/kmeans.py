@@ -1,11 +1,11 @@
 """One-dimensional k-means banding of a numeric column.
 
-Spark reduces the column to a bounded weighted summary: one row per distinct
-value (count, sum, sum of squares), or, beyond ``max_points`` distinct values,
-one row per quantile micro-bin.  For one dimension the optimal clusters are
-contiguous runs of sorted values, so the summary is solved exactly by dynamic
-programming over at most ``max_points`` rows; Lloyd iterations (MLlib's k-means)
-stop in local optima several percent worse on skewed age distributions.
+Spark counts the distinct values and cuts them into bins at quantiles.  For one
+dimension the optimal clusters are contiguous runs of sorted values, so the
+bins are solved exactly by dynamic programming.  From that start, Lloyd
+iterations over all distinct values move the centres until the sum of squares
+stops falling; from random starts they would end in local optima several
+percent worse on skewed age distributions.
 Clusters are numbered by ascending centre and values are assigned by the
 midpoints between centres, a plain expression at apply time.
 """
@@ -19,6 +19,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propwise.session import written
+
+LEAST_GAIN = 1e-9  # share of the sum of squares that another iteration must save
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -47,22 +51,18 @@ class Bands:
         return expr.otherwise(F.lit(self.centres[-1]))
 
 
-def _summary(df: DataFrame, value: str, max_points: int) -> np.ndarray:
-    """Rows of (weight, sum, sum of squares) sorted by value, at most ``max_points``."""
-    v = F.col(value).cast("double")
-    present = df.where(F.col(value).isNotNull()).select(v.alias("_v"))
-    stats = [F.count(F.lit(1)).cast("double").alias("w"), F.sum("_v").alias("s"),
-             F.sum(F.col("_v") * F.col("_v")).alias("q"), F.min("_v").alias("lo")]
-    by_value = present.groupBy("_v").agg(*stats)
-    rows = by_value.select("lo", "w", "s", "q").limit(max_points + 1).collect()
-    if len(rows) > max_points:
-        probs = [i / max_points for i in range(1, max_points)]
-        splits = present.approxQuantile("_v", probs, 1.0 / (4 * max_points))
-        splits = [-float("inf")] + sorted(set(splits)) + [float("inf")]
-        binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(present)
-        rows = binned.groupBy("_bin").agg(*stats).select("lo", "w", "s", "q").collect()
-    arr = np.array([[r["lo"], r["w"], r["s"], r["q"]] for r in rows], dtype=float)
-    return arr[np.argsort(arr[:, 0])][:, 1:] if len(arr) else np.zeros((0, 3))
+def _summary(values: DataFrame, bins: int) -> np.ndarray:
+    """Rows of (weight, sum, sum of squares) in value order, one per bin of distinct values."""
+    splits = values.approxQuantile("v", [i / bins for i in range(1, bins)], 1.0 / (4 * bins))
+    binned = Bucketizer(splits=[-float("inf"), *sorted(set(splits)), float("inf")], inputCol="v", outputCol="bin").transform(values)
+    return _sums(binned, F.col("bin"))
+
+
+def _sums(values: DataFrame, group: Column) -> np.ndarray:
+    """(weight, sum, sum of squares) of each group, in group order."""
+    v, n = F.col("v"), F.col("n")
+    rows = values.groupBy(group.alias("g")).agg(F.sum(n).cast("double"), F.sum(v * n), F.sum(v * v * n)).collect()
+    return np.array([r[1:] for r in sorted(rows)], float).reshape(-1, 3)
 
 
 def optimal_segments(w: np.ndarray, s: np.ndarray, q: np.ndarray, k: int):
@@ -91,15 +91,23 @@ def optimal_segments(w: np.ndarray, s: np.ndarray, q: np.ndarray, k: int):
     return float(best[k, n]), sorted(ends)
 
 
-def fit_bands(df: DataFrame, value: str, k: int, max_points: int = 4000) -> Bands:
-    """Fit ``k`` clusters to the non-null values of ``value``, repeats counted."""
-    summary = _summary(df, value, max_points)
-    if len(summary) == 0:
+def fit_bands(df: DataFrame, value: str, k: int, bins: int = 1000) -> Bands:
+    """Fit ``k`` clusters to the non-null values of ``value``, repeats counted.
+
+    Fewer distinct values than ``k`` give one cluster each; none give the centre 0.
+    """
+    v = F.col(value).cast("double")
+    values = written(df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n")), "distinct-values")
+    if values.isEmpty():
         return Bands((0.0,), 0.0)
-    w, s, q = summary[:, 0], summary[:, 1], summary[:, 2]
-    cost, ends = optimal_segments(w, s, q, k)
-    centres, start = [], 0
-    for end in ends:
-        centres.append(float(s[start:end].sum() / w[start:end].sum()))
-        start = end
-    return Bands(tuple(sorted(centres)), cost)
+    w, s, q = _summary(values, bins).T
+    _, ends = optimal_segments(w, s, q, k)
+    starts = [0, *ends[:-1]]
+    bands = Bands(tuple((np.add.reduceat(s, starts) / np.add.reduceat(w, starts)).tolist()), float("inf"))
+    while True:
+        w, s, q = _sums(values, bands.band(F.col("v"))).T
+        cost = max(0.0, float(np.sum(q - s * s / w)))
+        better = Bands(tuple((s / w).tolist()), cost)
+        if cost >= bands.cost * (1 - LEAST_GAIN):
+            return better
+        bands = better

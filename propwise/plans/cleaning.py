@@ -18,7 +18,7 @@ from propwise.functions import canonical_code, month_date, parse_decimal, strip_
 from propwise.operators.impute import fill_group_mode
 from propwise.operators.kmeans import fit_bands
 from propwise.plans.base import table
-from propwise.session import stable_folder
+from propwise.session import stable_folder, written
 from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, UNUSED_PROFILE_COLUMNS
 from propwise.sources.tables import read_csv_table, read_table, spread, table_path
 
@@ -63,8 +63,16 @@ def clean_profiles(train: DataFrame, test: DataFrame) -> DataFrame:
     are dropped.
     """
     spark = train.sparkSession
-    both = tag_origins(spread(spark, train.drop(*UNUSED_PROFILE_COLUMNS)),
-                       spread(spark, test.drop(*UNUSED_PROFILE_COLUMNS)))
+    return fill_profiles(parse_profiles(tag_origins(spread(spark, train.drop(*UNUSED_PROFILE_COLUMNS)),
+                                                    spread(spark, test.drop(*UNUSED_PROFILE_COLUMNS)))))
+
+
+def parse_profiles(both: DataFrame) -> DataFrame:
+    """The part of cleaning that reads one record at a time: text to dates, numbers and codes.
+
+    The band fits, the customer modes, the join back and the overall modes all
+    read these records, so they are written once.
+    """
     strings = [f.name for f in both.schema.fields
                if isinstance(f.dataType, T.StringType) and f.name != "origin"]
     cleaned = both.select(*[strip_ws(c).alias(c) if c in strings else F.col(c) for c in both.columns])
@@ -73,10 +81,11 @@ def clean_profiles(train: DataFrame, test: DataFrame) -> DataFrame:
                       .withColumn("age", parse_decimal("age"))
                       .withColumn("tenure", parse_decimal("tenure"))
                       .withColumn("cust_type", canonical_code("cust_type")))
-    # The band fits, the customer modes, the join back and the overall modes
-    # all read the parsed records; checkpointing them once keeps the string
-    # cleaning from running again in each of those plans.
-    cleaned = cleaned.checkpoint()
+    return written(cleaned, "parsed-profile")
+
+
+def fill_profiles(cleaned: DataFrame) -> DataFrame:
+    """The part of cleaning that learns from the given records: bands and modes."""
     age_bands = fit_bands(cleaned, "age", AGE_BANDS)
     tenure_bands = fit_bands(cleaned, "tenure", TENURE_BANDS)
     cleaned = (cleaned.withColumn("age_band", age_bands.band(F.col("age")))
@@ -90,7 +99,11 @@ def clean_logs(train: DataFrame, test: DataFrame,
                default_month: str = SCORE_LOG_DEFAULT_MONTH) -> DataFrame:
     """Clean both product logs together: months as dates, missing flags 0, and
     scoring rows without a month put in the default month."""
-    both = tag_origins(train, test)
+    return clean_tagged_logs(tag_origins(train, test), default_month)
+
+
+def clean_tagged_logs(both: DataFrame, default_month: str = SCORE_LOG_DEFAULT_MONTH) -> DataFrame:
+    """Clean log rows that carry their ``origin``."""
     month = month_date("month")
     month = F.when(month.isNull() & (F.col("origin") == "test"), F.lit(default_month).cast("date")).otherwise(month)
     return both.select("origin", "cust_id", month.alias("month"),

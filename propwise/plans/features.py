@@ -23,6 +23,7 @@ from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labelled_profile, labels_by_record
 from propwise.plans.cleaning import clean_log_frame, clean_profile_frame
 from propwise.plans.labels import FOLD_SEED, NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, customer_features_of
+from propwise.session import written
 from propwise.sources.schemas import FEATURE_PRODUCTS
 
 # Indicator families of the account features: (cleaned column, prefix, values).
@@ -65,6 +66,7 @@ def account_features_of(cleaned: DataFrame, start: str, cutoff: str) -> DataFram
     """Per account (customer, open date; null dates one account per customer):
     indicators from its latest record in ``start <= month <= cutoff`` and the
     purchase rates of its channel and region over records before the cutoff.
+    The rate tables are written first: accounts are not shuffled to meet them.
 
     ``cleaned`` holds cleaned profile records with a ``label`` column (null
     where unknown).  Rate tables have one row per category.
@@ -75,8 +77,8 @@ def account_features_of(cleaned: DataFrame, start: str, cutoff: str) -> DataFram
     indicators = [c for col, prefix, values in ACCOUNT_FAMILIES
                   for c in one_hot_columns(_family_value(col), values, prefix)]
     history = window.where(F.col("month") < month_literal(cutoff))
-    channel = category_rate(history, "channel", rate_name="channel_rate").select("channel", "channel_rate")
-    region = category_rate(history, "region_name", rate_name="region_rate").select("region_name", "region_rate")
+    channel, region = (written(category_rate(history, c, rate_name=rate).select(c, rate), "category-rates")
+                       for c, rate in (("channel", "channel_rate"), ("region_name", "region_rate")))
     return (latest.select(*ACCOUNT_KEYS, *indicators, "channel", "region_name")
                   .join(channel, "channel", "left")
                   .join(region, "region_name", "left")
@@ -115,12 +117,18 @@ def feature_columns() -> list[str]:
 def attach_features(anchor: DataFrame, account: DataFrame, customer: DataFrame,
                     product: DataFrame) -> DataFrame:
     """Left-join account, customer and product features to anchor rows and
-    fill missing values with 0.  Null open dates match each other."""
-    acct = account.withColumnRenamed("cust_id", "_a_cust").withColumnRenamed("open_date", "_a_open")
+    fill missing values with 0.  Null open dates match each other.
+
+    The features are written before the joins, and customer and product
+    features form one table, so that each join reads two plain inputs and a
+    customer with very many rows can be split over several tasks.
+    """
+    acct = written(account.withColumnRenamed("cust_id", "_a_cust").withColumnRenamed("open_date", "_a_open"),
+                   "account-features")
+    by_customer = written(customer.join(product, "cust_id", "full"), "customer-features")
     cond = [anchor.cust_id == acct._a_cust, anchor.open_date.eqNullSafe(acct._a_open)]
     joined = (anchor.join(acct, cond, "left").drop("_a_cust", "_a_open")
-                    .join(customer, "cust_id", "left")
-                    .join(product, "cust_id", "left"))
+                    .join(by_customer, "cust_id", "left"))
     feats = feature_columns()
     keep = [c for c in anchor.columns if c not in feats]
     return joined.select(*keep, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in feats])
@@ -187,14 +195,14 @@ def inputs(spark: SparkSession, data_dir: str):
     """Cleaned profile, cleaned log and labels of one data folder.
 
     The cleaned tables feed several feature builders for training and scoring,
-    so they are checkpointed once (written to the shared checkpoint folder)
+    so they are written once as Parquet (to the shared checkpoint folder)
     instead of re-running the joint cleaning inside every plan.  The two
     cleanings are independent jobs, so they are written from two driver
     threads at once and their small stages share the cluster.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cleaned = pool.submit(lambda: clean_profile_frame(spark, data_dir).checkpoint())
-        log = pool.submit(lambda: clean_log_frame(spark, data_dir).checkpoint())
+        cleaned = pool.submit(lambda: written(clean_profile_frame(spark, data_dir), "cleaned-profile"))
+        log = pool.submit(lambda: written(clean_log_frame(spark, data_dir), "cleaned-log"))
         return cleaned.result(), log.result(), labels_by_record(spark, data_dir)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from propwise.operators.encode import one_hot_columns
 from propwise.plans.base import table
+from propwise.session import written
 
 # Device vocabulary of the impression indicators, fixed.
 DEVICES = ["ios", "android", "web", "atm", "tablet", "unknown"]
@@ -70,13 +71,13 @@ ONE_HOT_SQL = "select impression_id, " + ", ".join(
 def offer_click_ratio_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 2016 impression with its offer's click share on earlier impressions.
 
-    The history table has one row per offer; it is joined on the offer code
-    and adaptive execution broadcasts it when small.
+    The history has one row per offer and is written first, so the planner
+    knows its size and impressions are not shuffled to meet a small table.
     """
     imp = table(spark, data_dir, "impressions")
     end = F.lit(CTR_HISTORY_END).cast("timestamp")
     history = click_counts_of(imp.where(F.col("shown_at") < end), "offer_code")
-    ctr = history.select("offer_code", (F.col("clicks") / F.col("total")).alias("offer_ctr"))
+    ctr = written(history.select("offer_code", (F.col("clicks") / F.col("total")).alias("offer_ctr")), "offer-rates")
     recent = imp.where(F.col("shown_at") >= end).select("impression_id", "offer_code")
     return recent.join(ctr, "offer_code", "left").select("impression_id", "offer_code", "offer_ctr")
 

@@ -12,6 +12,7 @@ from propwise.operators.sampling import negative_resample as negative_resample_o
 from propwise.operators.sampling import stratified_folds as stratified_folds_op
 from propwise.plans.base import DEFAULT_DATES, labelled_profile, labels_by_record, table
 from propwise.plans.sql import LABELLED, LABELS, month, ws
+from propwise.session import written
 
 # Seeds of the resampling draw and of the fold shuffle.
 RESAMPLE_SEED = 7
@@ -191,14 +192,14 @@ where channel is not null group by channel
 def lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring records with their region's historical purchase rate (null if unseen).
 
-    The rate table has one row per region; the join is left to adaptive
-    execution, which broadcasts it when its measured size is small.
+    The rates have one row per region and are written first, so the planner
+    knows their size and records are not shuffled to meet a small table.
     """
     hist = labelled_profile(spark, data_dir).where(
         month_date("month") < month_literal(DEFAULT_DATES.score_month))
-    rates = category_rate(hist.withColumn("region_name", strip_ws("region_name")),
-                          "region_name", rate_name="region_rate").select(
-        F.col("region_name").alias("_region"), "region_rate")
+    rates = written(category_rate(hist.withColumn("region_name", strip_ws("region_name")),
+                                  "region_name", rate_name="region_rate").select(
+        F.col("region_name").alias("_region"), "region_rate"), "region-rates")
     scoring = table(spark, data_dir, "score_profile").select(
         "row_id", "region_name", strip_ws("region_name").alias("_region"))
     return scoring.join(rates, "_region", "left").select("row_id", "region_name", "region_rate")

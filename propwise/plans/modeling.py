@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from propwise.functions import add_months_text, month_literal
 from propwise.operators.gbt import FoldModel, GBTParams, fit_folds, probability
 from propwise.operators.metrics import log_loss, roc_auc
-from propwise.plans.base import DEFAULT_DATES, RunDates
+from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record, table
+from propwise.plans.cleaning import clean_tagged_logs, fill_profiles, parse_profiles
 from propwise.plans.features import (account_features_of, assemble, attach_features, inputs,
                                      labelled_cleaned, product_features_of, scoring_table,
                                      training_table)
 from propwise.plans.labels import N_FOLDS, customer_features_of
-from propwise.session import run_folder
+from propwise.session import run_folder, written
+from propwise.sources.schemas import UNUSED_PROFILE_COLUMNS
 from propwise.sources.sinks import read_scores_csv, write_scores_csv
+from propwise.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -145,6 +148,19 @@ def propensity_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
 BACKTEST_MONTHS = ["2015-10", "2015-11", "2015-12", "2016-01", "2016-02"]
 
 
+def history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed training records and cleaned training log rows, before anything is learned from them."""
+    profile, logs = (table(spark, data_dir, name).withColumn("origin", F.lit("train"))
+                     for name in ("acct_profile", "product_log"))
+    return (parse_profiles(spread(spark, profile.drop(*UNUSED_PROFILE_COLUMNS))),
+            written(clean_tagged_logs(logs), "cleaned-log"))
+
+
+def cleaned_up_to(parsed: DataFrame, month: str) -> DataFrame:
+    """Records up to ``month`` with bands and modes learned from them alone."""
+    return written(fill_profiles(parsed.where(F.col("month") <= month_literal(month))), "cleaned-profile")
+
+
 def evaluation_table(cleaned: DataFrame, log_df: DataFrame, labels: DataFrame, month: str,
                      start: str) -> DataFrame:
     """Labelled training records of ``month`` with features at cutoff ``month``."""
@@ -163,17 +179,24 @@ def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BAC
                             start: str = DEFAULT_DATES.start, params: GBTParams = DEFAULT_PARAMS) -> DataFrame:
     """Retrain at each label month and measure ROC AUC on the next month's records.
 
-    The cutoffs share the cleaned inputs and nothing else, so each is trained
+    Nothing later than a cutoff reaches its features: bands and modes are
+    learned from the records up to that month, and records without a month are
+    left out.  A scored record's own attributes count as known.
+
+    The cutoffs share the parsed inputs and nothing else, so each is trained
     and evaluated from its own driver thread; the many small boosting jobs of
     the five runs interleave on the cluster instead of queueing behind each
     other.  Each run's one-row result is written before the runs are stacked.
     """
-    cleaned, log_df, labels = inputs(spark, data_dir)
+    parsed, log_df = history(spark, data_dir)
+    labels = labels_by_record(spark, data_dir)
 
     def backtest(label_month: str) -> DataFrame:
-        run = train_run(spark, cleaned, log_df, labels, label_month, start, label_month, params)
+        run = train_run(spark, cleaned_up_to(parsed, label_month), log_df, labels, label_month, start,
+                        label_month, params)
         next_month = add_months_text(label_month, 1)
-        evaluation = assemble(evaluation_table(cleaned, log_df, labels, next_month, start)).checkpoint()
+        evaluation = assemble(evaluation_table(cleaned_up_to(parsed, next_month), log_df, labels, next_month,
+                                               start)).checkpoint()
         auc = roc_auc(run.ensemble(evaluation), "label", "score").select(
             F.lit(label_month).alias("label_month"), "positives", "negatives", "auc")
         return auc.checkpoint()

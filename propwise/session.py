@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and ANSI arithmetic (the operators use try_* forms where needed).
@@ -76,6 +76,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/propwise/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table as Parquet to a fresh shared folder and read it back.
+
+    Later plans read only the columns and rows they need, survive lost
+    executors, and know the table's size: the planner broadcasts it only if it
+    fits, and can split a hot key where it is joined.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_folder(spark: SparkSession, purpose: str, key: str) -> str:
     """A folder under the storage root whose name depends only on ``key``,
     so a later run with the same key finds what an earlier run wrote."""
