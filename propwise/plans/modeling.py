@@ -190,13 +190,14 @@ def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BAC
     """
     parsed, log_df = history(spark, data_dir)
     labels = labels_by_record(spark, data_dir)
+    needed = sorted({*months, *(add_months_text(m, 1) for m in months)})
+    with ThreadPoolExecutor(max_workers=max(1, len(needed))) as pool:
+        cleaned = dict(zip(needed, pool.map(lambda m: cleaned_up_to(parsed, m), needed)))
 
     def backtest(label_month: str) -> DataFrame:
-        run = train_run(spark, cleaned_up_to(parsed, label_month), log_df, labels, label_month, start,
-                        label_month, params)
+        run = train_run(spark, cleaned[label_month], log_df, labels, label_month, start, label_month, params)
         next_month = add_months_text(label_month, 1)
-        evaluation = assemble(evaluation_table(cleaned_up_to(parsed, next_month), log_df, labels, next_month,
-                                               start)).checkpoint()
+        evaluation = assemble(evaluation_table(cleaned[next_month], log_df, labels, next_month, start)).checkpoint()
         auc = roc_auc(run.ensemble(evaluation), "label", "score").select(
             F.lit(label_month).alias("label_month"), "positives", "negatives", "auc")
         return auc.checkpoint()
