@@ -1,84 +1,125 @@
 """Licence notices inside documents.
 
-Every text is read as overlapping windows of six words, that is of two
-five-word shingles, and each window gets ``BANDS`` MinHash values.  A window
-that shares one shingle in two with a notice agrees with it in a given band
-with probability 1/2 at least, so all bands miss it with a probability of at
-most 2**-10, a tenth of a percent; a longer notice spans more windows.  Few,
-small bands also keep the generated filter short enough to be compiled.
-Documents with an agreeing window are then held against the notices' exact
-shingle sets.
+A notice is the set of its five-word shingles.  Every text's shingles are looked
+up among those of all notices, so a document is held against each notice it
+shares a shingle with and none is missed.  A notice of under five words has no
+shingle and is searched as its whole word sequence.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.llm.columns import let
-from propwise.llm.store import stored
 
-BANDS = 10
-WINDOW = 2  # shingles
 LEAST_CONTAINMENT = 0.75
 
-# Wording of common public licence notices.
+# Wording of common public licence notices: short forms, file headers and the
+# passages that open or mark the full texts.
 NOTICES = {
     "MIT": "Released under the MIT License.",
+    "MIT-short": "under the MIT License",
+    "MIT-terms": "under the terms of the MIT License",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-short": "under the Apache License",
+    "Apache-2.0-short": "Apache License 2.0",
+    "Apache-2.0-text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-short": "under the GNU General Public License",
+    "GPL-2.0-short": "GNU General Public License v2.0",
+    "GPL-3.0-short": "GNU General Public License v3.0",
     "GPL-notice": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "GPL-2.0-text": "The licenses for most software are designed to take away your freedom to share and change it. By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software",
+    "GPL-3.0-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "LGPL-short": "under the GNU Lesser General Public License",
+    "LGPL-notice": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "LGPL-3.0-text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "AGPL-short": "under the GNU Affero General Public License",
+    "AGPL-notice": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "AGPL-3.0-text": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
+    "GFDL": "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD-short": "under the BSD License",
+    "BSD-2-Clause-short": "BSD 2-Clause License",
+    "BSD-3-Clause-short": "BSD 3-Clause License",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "ISC-older": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    "ISC-short": "under the ISC License",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+    "BSL-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    "BSL-1.0-short": "Distributed under the Boost Software License, Version 1.0.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-short": "under the Mozilla Public License",
+    "EPL": "made available under the terms of the Eclipse Public License",
+    "EPL-short": "under the Eclipse Public License",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Unlicense-short": "under the Unlicense",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to",
+    "CC0-1.0-short": "CC0 1.0",
+    "CC0-1.0-text": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-}
-
-
-def shingle_hashes(text: Column) -> Column:
-    """Hashes of all five-word runs, with case and marks left out; a shorter text has none."""
-    plain = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1), "")
-    run = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - 4), lambda i: F.xxhash64(F.slice(w, i, 5)))
-    return let(plain, lambda w: F.when(F.size(w) >= 5, run(w)).otherwise(F.expr("cast(array() as array<bigint>)")))
+} | {
+    f"CC-{kind}-{version}-short": f"CC {kind} {version}" for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")
+} | {
+    f"CC-{kind}-name": f"Creative Commons {name}" for kind, name in {
+        "BY-3.0": "Attribution 3.0", "BY-4.0": "Attribution 4.0", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial 4.0",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+} | {"All-rights-reserved": "All rights reserved."}
 
 
-def band_values(windows: DataFrame) -> DataFrame:
-    """MinHash values ``b0 ..`` of a column ``window`` of up to ``WINDOW`` shingle hashes."""
-    cells = windows.select("*", *[F.get("window", k).alias(f"h{k}") for k in range(WINDOW)])
-    least = lambda band: F.least(*[F.when(F.col(f"h{k}").isNotNull(), F.xxhash64(f"h{k}", F.lit(band))) for k in range(WINDOW)])
-    return cells.select(*windows.drop("window").columns, *[least(b).alias(f"b{b}") for b in range(BANDS)])
+def plain_words(text: Column) -> Column:
+    """A text's words, with case and marks left out."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+", -1), "")
 
 
-def _windows(hashes: Column, step: int) -> Column:
-    cut = lambda h: F.transform(F.sequence(F.lit(1), F.size(h), F.lit(step)), lambda i: F.slice(h, i, WINDOW))
-    return F.explode(let(hashes, lambda h: F.when(F.size(h) > 0, cut(h))))
+def shingle_hashes(words: Column) -> Column:
+    """Hashes of all five-word runs; fewer words have none."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - 4), lambda i: F.xxhash64(F.slice(words, i, 5)))
+    return F.when(F.size(words) >= 5, runs).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``license`` and ``containment`` of every notice a document holds.
 
     ``containment`` is the share of the notice's shingles that occur in the
-    document, at least ``least``.  Null and short texts hold none; repeated rows
-    are reported once each.  Notices need five words or more.
+    document, at least ``least``; it is 1 for a notice of under five words.  A
+    notice whose shingles found in the document all belong to another one with
+    more of them there is a part or a variant of that one and left out.  Null
+    texts hold none; repeated rows are reported once each.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(notices.items()), "license string, notice string")
-    sets = {r.license: r.hashes for r in known.select("license", F.array_distinct(shingle_hashes(F.col("notice"))).alias("hashes")).collect() if r.hashes}
-    bands = band_values(known.select(_windows(shingle_hashes(F.col("notice")), 1).alias("window"))).collect()
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    if not sets:
-        return docs.limit(0).select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"))
-    agrees = reduce(Column.__or__, [F.expr(f"b{b} in ({', '.join(f'{v}L' if v > -(1 << 63) else 'null' for v in sorted({r[b] for r in bands}))})") for b in range(BANDS)])
-    windows = docs.select("doc_id", _windows(shingle_hashes(F.col("text")), WINDOW).alias("window"))
-    likely = stored(band_values(windows).where(agrees).select(F.col("doc_id").alias("of")).distinct(), "notice-documents")
-    share = lambda hashes, own: F.size(F.array_intersect(hashes, F.array(*map(F.lit, own)))) / len(own)
-    checked = lambda hashes: F.array(*[F.struct(F.lit(name).alias("license"), share(hashes, own).alias("containment")) for name, own in sorted(sets.items())])
-    matches = docs.join(likely, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", F.explode(let(shingle_hashes(F.col("text")), checked)).alias("found"))
-    return matches.select("doc_id", "found.*").where(F.col("containment") >= least)
+    known = docs.sparkSession.createDataFrame(list(notices.items()), "license string, notice string").select("license", plain_words(F.col("notice")).alias("words"))
+    known = known.select("license", "words", F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes")).where("size(words) > 0").collect()
+    long, short = [r for r in known if r.hashes], [r for r in known if not r.hashes]
+    every = sorted({h for r in long for h in r.hashes})
+    none = F.expr("cast(array() as array<struct<license:string,containment:double,held:array<bigint>>>)")
+
+    def match(name: str, containment: Column, held: Column) -> Column:
+        return F.struct(F.lit(name).alias("license"), containment.cast("double").alias("containment"), held.alias("held"))
+
+    def by_shingles(hits: Column) -> Column:
+        share = lambda name, own: let(F.array_intersect(hits, F.array(*map(F.lit, own))), lambda held: match(name, F.size(held) / len(own), held))
+        part = lambda m, o: (F.size(o["held"]) > F.size(m["held"])) & (F.size(F.array_except(m["held"], o["held"])) == 0)
+        whole = lambda found: F.filter(found, lambda m: ~F.exists(found, lambda o: part(m, o)))
+        return F.when(F.size(hits) > 0, let(F.filter(F.array(*[share(r.license, r.hashes) for r in long]), lambda m: m["containment"] >= least), whole)).otherwise(none)
+
+    def by_sequence(text: Column) -> Column:
+        held = [F.when(F.contains(text, F.lit(f" {' '.join(r.words)} ")), match(r.license, F.lit(1), F.expr("cast(array() as array<bigint>)"))) for r in short]
+        return F.array_compact(F.array(*held))
+
+    def found(words: Column) -> Column:
+        parts = [none]
+        if long:
+            parts.append(let(F.array_distinct(F.filter(shingle_hashes(words), lambda h: h.isin(every))), by_shingles))
+        if short:
+            parts.append(let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), by_sequence))
+        return F.concat(*parts)
+
+    matches = docs.select("doc_id", F.explode(let(plain_words(F.coalesce("text", F.lit(""))), found)).alias("found"))
+    return matches.select("doc_id", "found.license", "found.containment")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,24 @@ import re
 from propwise.llm import licenses
 
 
+def words(text):
+    return re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+
+
 def grams(text):
-    w = re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+    w = words(text)
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
 
 
 def expected(rows):
     sets = {k: grams(v) for k, v in licenses.NOTICES.items()}
-    return sorted((i or -1, k) for i, t in rows for own in [grams(t)] for k, s in sets.items() if len(s & own) >= 0.75 * len(s))
+    out = []
+    for i, t in rows:
+        own, plain = grams(t), f" {' '.join(words(t))} "
+        held = {k: s & own for k, s in sets.items() if s and len(s & own) >= 0.75 * len(s)}
+        out += [(i or -1, k) for k, h in held.items() if not any(h < o for o in held.values())]
+        out += [(i or -1, k) for k, s in sets.items() if not s and f" {' '.join(words(licenses.NOTICES[k]))} " in plain]
+    return sorted(out)
 
 
 def result(df):
@@ -27,6 +37,23 @@ def test_odd_rows(spark):
     assert licenses.find_notices(docs.limit(0)).count() == 0
 
 
+def test_wordings(spark):
+    gpl, lgpl = licenses.NOTICES["GPL-notice"], licenses.NOTICES["LGPL-notice"]
+    cases = {
+        "(c) Someone. All rights reserved.": {"All-rights-reserved"},
+        "Small rights reserved, all rights reservedly": set(),
+        "Licensed under the MIT License": {"MIT-short"},
+        "licensed under the GNU General Public License v3.0": {"GPL-short", "GPL-3.0-short"},
+        f"This library is free software; {lgpl}.": {"LGPL-notice"},
+        f"{gpl}. {lgpl}.": {"GPL-notice", "LGPL-notice"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": {"ISC-older"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = licenses.find_notices(docs).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == list(cases.values())
+
+
 def test_documents(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()]
     want = expected(rows)
