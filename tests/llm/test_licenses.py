@@ -54,6 +54,11 @@ def test_wordings(spark):
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == list(cases.values())
 
 
+def test_short_notice_in_many_documents(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('w', id, ' released under the MIT License x', id, ' y') as text")
+    assert licenses.find_notices(docs).where("license = 'MIT'").count() == 20_000
+
+
 def test_documents(spark, sf001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()]
     want = expected(rows)
