@@ -41,6 +41,13 @@ def test_odd_texts(spark):
             assert [s.start for s in row.found if s.kind == "national_id"] == [4]
 
 
+def test_words_after_account_numbers(spark):
+    numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "BE68539007547034", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame([(i, f"{n} {after}") for i, n in enumerate(numbers) for after in ("BIC OPSKATWW", "KRED", "A", "")], "doc_id long, text string")
+    for row in pii.find_personal_data(docs).collect():
+        assert [s.value for s in row.found if s.kind == "iban"] == [numbers[row.doc_id]], row.text
+
+
 def test_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()}
     rows = pii.document_personal_data(spark, sf0001).collect()
