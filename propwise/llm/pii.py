@@ -87,6 +87,20 @@ MORE = (
 )
 
 
+def words_before(pieces: Column) -> Column:
+    """The ``NEAR_CHARS`` characters of wording before the end of each piece.
+
+    Pieces without a letter, such as the commas of a list, are passed over, so
+    that all items of a list have the words before it.
+    """
+    most = NEAR_CHARS // 2  # pieces of a letter and a space at least
+    worded = lambda p: p.rlike(r"\p{L}")
+    tails = F.transform(F.filter(pieces, worded), lambda p: F.right(p, F.lit(NEAR_CHARS)))
+    last = lambda told, n: F.slice(told, F.greatest(n - most + 1, F.lit(1)), F.least(n, F.lit(most)))
+    return let(tails, lambda told: F.transform(running_totals(F.transform(pieces, lambda p: worded(p).cast("int"))),
+                                               lambda n: F.right(F.array_join(last(told, n), " "), F.lit(NEAR_CHARS))))
+
+
 def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
     """A kind's confirmed, leftmost non-overlapping matches in a text.
 
@@ -96,10 +110,10 @@ def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
     def placed(found: Column) -> Column:
         pieces = F.split(text, kind.pattern, -1)
         starts = lambda p: running_totals(F.transform(found, lambda m, i: F.length(F.get(p, i)) + F.when(i > 0, F.length(F.get(found, i - 1))).otherwise(0)))
-        score = lambda before: F.lit(kind.score) + F.when(F.lower(F.right(before, F.lit(NEAR_CHARS))).rlike(rf"\b(?:{kind.near})"), NEAR_BONUS).otherwise(0.0)
-        return let(pieces, lambda p: let(starts(p), lambda at: F.transform(found, lambda m, i: F.struct(
+        score = lambda before: F.lit(kind.score) + F.when(F.lower(before).rlike(rf"\b(?:{kind.near})"), NEAR_BONUS).otherwise(0.0)
+        return let(pieces, lambda p: let(starts(p), lambda at: let(words_before(p), lambda before: F.transform(found, lambda m, i: F.struct(
             F.get(at, i).alias("start"), F.lit(rank).alias("rank"), (F.get(at, i) + F.length(m)).alias("end"),
-            F.lit(kind.name).alias("kind"), m.alias("value"), score(F.get(p, i)).alias("score")))))
+            F.lit(kind.name).alias("kind"), m.alias("value"), score(F.get(before, i)).alias("score"))))))
 
     empty = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>)")
     spans = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(empty))

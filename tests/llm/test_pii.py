@@ -38,7 +38,15 @@ def test_odd_texts(spark):
         if (row.text or "").startswith("IBAN"):
             assert [s.value for s in row.found if s.kind == "iban"] == ["GB82 WEST 1234 5698 7654 32"]
         if (row.text or "").startswith("ssn"):
-            assert [s.start for s in row.found if s.kind == "national_id"] == [4]
+            assert [s.start for s in row.found if s.kind == "national_id"] == [4, 20]
+
+
+def test_lists_of_ids(spark):
+    listed = "SSN " + ", ".join(f"123-45-{n}" for n in range(1000, 1060))
+    far = "ssn" + " no word of interest" * 3 + " 123-45-6789"
+    docs = spark.createDataFrame([(1, "SSN 123-45-6789, 987-65-4321"), (2, listed), (3, far), (4, "123-45-6789 ssn")], "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.found if s.kind == "national_id"] for r in pii.find_personal_data(docs).collect()}
+    assert found == {1: ["123-45-6789", "987-65-4321"], 2: listed[4:].split(", "), 3: [], 4: []}
 
 
 def test_words_after_account_numbers(spark):
