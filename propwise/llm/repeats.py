@@ -7,7 +7,10 @@ a repeat: every window of ``LENGTH`` bytes is named by the smallest hash of the
 ``GRAM``-byte strings in it, equal windows have equal names, and windows whose
 name occurs in one document only are left out.
 
-The windows that are left meet by name.  They are sorted as suffixes, deep and
+The windows that are left meet by name.  A name that very many texts hold would
+bring all their windows to one task, so its windows are compared within each
+slice of texts first, and only those with the slice's smallest id go on, dealt
+one by one by their bytes.  Windows that meet are sorted as suffixes, deep and
 shallow: by their first 16 bytes, then, within groups that agree so far, by a
 fingerprint of the rest, which is compared as bytes between neighbours.
 """
@@ -19,17 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.llm.jaccard import NULL_ID, PART, deal_shingles, keep_shared
 from propwise.llm.packed import pack, run_lengths, unpack
 from propwise.llm.store import stored
-from propwise.llm.text import CODES, buffers, gather, mix, powers, slices
+from propwise.llm.text import CODES, buffers, gather, mix, powers, slices, span_hashes
 
 LENGTH = 50
 GRAM = 20
 SORT_WINDOWS = 400_000
+COMMON_TEXTS = 5000
+COUNTED_TEXTS = 16  # fewer in one batch are not counted, so that counts stay few
 WINDOW_FIELDS = ["bucket", "names", "rows", "ids", "places", "counts", "bytes"]
 SPANS = "row long, start long, end long"
 
@@ -73,8 +79,61 @@ def gather_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(docs[heads]), pack(names, np.append(heads, len(docs)))], ["key", "names"])
 
 
-def shared_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of each text's runs of windows whose name is shared, dealt by name."""
+def count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch hold a name, for names that several do."""
+    for batch in batches:
+        names, texts = np.unique(unpack(batch.column(0), np.uint32), return_counts=True)
+        several = texts >= COUNTED_TEXTS
+        yield pa.RecordBatch.from_arrays([pa.array(names[several].astype(np.int64)), pa.array(texts[several])], ["name", "texts"])
+
+
+def common_names(names: DataFrame) -> np.ndarray:
+    """Names held by so many texts that one task should not get all their windows."""
+    counts = names.select("names").mapInArrow(count_names, "name long, texts long").groupBy("name").agg(F.sum("texts").alias("texts"))
+    return np.sort(np.array([r.name for r in counts.where(F.col("texts") >= COMMON_TEXTS).collect()], np.uint32))
+
+
+def _deal(bucket: np.ndarray, runs: tuple[np.ndarray, ...], data: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of windows (name, row, id, place, count) by bucket, with their bytes from ``at``."""
+    if len(bucket):
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.append(run_lengths(bucket[order]), len(bucket))
+        size = runs[4][order] + LENGTH - 1
+        text = data[gather(at[order], size)]
+        kinds = (np.uint32, np.int64, np.int64, np.int32, np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]].astype(np.int32)), *[pack(x[order].astype(kind), cuts) for x, kind in zip(runs, kinds)],
+                                          pack(text, np.concatenate([[0], np.cumsum(size)])[cuts])], WINDOW_FIELDS)
+
+
+def _deal_common(data: np.ndarray, row: np.ndarray, at: np.ndarray, count: np.ndarray, offsets: np.ndarray, keys: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Windows with common names: spans of those that repeat a smaller id of the slice, and the others by their bytes."""
+    at = np.repeat(at - np.cumsum(count) + count, count) + np.arange(count.sum())
+    row = np.repeat(row, count)
+    order, groups = equal_windows(data, at)
+    smallest = np.minimum.reduceat(ids[row[order]], groups)
+    again = np.zeros(len(at), bool)
+    again[order] = ids[row[order]] > np.repeat(smallest, np.diff(np.append(groups, len(order))))
+    begins = lambda at, row, *more: np.concatenate([[True], (at[1:] != at[:-1] + 1) | (row[1:] != row[:-1]) | np.any([x[1:] != x[:-1] for x in more], axis=0)])[:len(at)]
+    if again.any():
+        spot, own = at[again], row[again]
+        new = np.flatnonzero(begins(spot, own))
+        size = np.diff(np.append(new, len(spot))) + LENGTH - 1
+        key, none = keys[own[new]], np.zeros(len(new) + 1, int)
+        alone = np.arange(len(new) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array((key % buckets).astype(np.int32)), pack(np.zeros(0, np.uint32), none), pack(key, alone), pack(np.zeros(0, np.int64), none),
+                                          pack((spot - offsets[own])[new].astype(np.int32), alone), pack(size.astype(np.int32), alone), pack(np.zeros(0, np.uint8), none)], WINDOW_FIELDS)
+    at, row = at[~again], row[~again]
+    name = span_hashes(data, at, at + LENGTH, fold_case=False)
+    new = np.flatnonzero(begins(at, row, name))
+    count, name, at, row = np.diff(np.append(new, len(at))), name[new], at[new], row[new]
+    yield from _deal((name >> np.uint64(32)).astype(np.int64) % buckets, (name, keys[row], ids[row], at - offsets[row], count), data, at)
+
+
+def shared_windows(batches: Iterator[pa.RecordBatch], buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The bytes of each text's runs of windows whose name is shared, dealt by name.
+
+    Rows without names are spans already known to repeat (see ``_deal_common``).
+    """
     for batch in batches:
         keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for first, end, data, offsets in slices(batch.column(2)):
@@ -83,16 +142,12 @@ def shared_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
             lengths = np.array([len(x) // 4 for x in wanted.to_pylist()], np.int64)
             known = np.unique(np.repeat(np.arange(end - first), lengths).astype(np.uint64) << np.uint64(32) | unpack(wanted, np.uint32))
             hit = np.isin(row.astype(np.uint64) << np.uint64(32) | name.astype(np.uint32), known)
+            often = hit & np.isin(name.astype(np.uint32), common)
+            if often.any():
+                yield from _deal_common(data, row[often], at[often], count[often], offsets, keys[first:end], ids[first:end], buckets)
+                hit &= ~often
             name, row, at, count = name[hit], row[hit], at[hit], count[hit]
-            bucket = (name >> np.uint64(32)).astype(np.int64) % buckets
-            order = np.argsort(bucket, kind="stable")
-            name, row, at, count, bucket = name[order], row[order], at[order], count[order], bucket[order]
-            cuts = np.append(run_lengths(bucket), len(bucket))
-            if len(bucket):
-                size = count + LENGTH - 1
-                text = data[gather(at, size)]
-                runs = (name.astype(np.uint32), keys[first:end][row], ids[first:end][row], (at - offsets[row]).astype(np.int32), count.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]].astype(np.int32)), *[pack(x, cuts) for x in runs], pack(text, np.concatenate([[0], np.cumsum(size)])[cuts])], WINDOW_FIELDS)
+            yield from _deal((name >> np.uint64(32)).astype(np.int64) % buckets, (name, keys[first:end][row], ids[first:end][row], at - offsets[row], count), data, at)
 
 
 def equal_windows(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +174,11 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Spans of windows that also start in a document with a smaller id."""
     runs, texts = [np.zeros((0, 5), np.int64)], [np.zeros(0, np.uint8)]
     for batch in batches:
+        known = pc.equal(pc.binary_length(batch.column(1)), 0)
+        if pc.any(known).as_py():
+            row, start, size = (unpack(batch.filter(known).column(i), kind).astype(np.int64) for i, kind in ((2, np.int64), (4, np.int32), (5, np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(start), pa.array(start + size)], ["row", "start", "end"])
+            batch = batch.filter(pc.invert(known))
         kinds = (np.uint32, np.int64, np.int64, np.int32, np.int32)
         runs.append(np.column_stack([unpack(batch.column(i), kind).astype(np.int64) for i, kind in enumerate(kinds, 1)]))
         texts.append(unpack(batch.column(6), np.uint8))
@@ -181,7 +241,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     names = stored(rows.select("key", "text").mapInArrow(lambda b: deal_shingles(b, buckets, _names, np.uint32), PART).repartition(buckets, "bucket")
                    .mapInArrow(lambda b: keep_shared(b, buckets, np.uint32), PART).repartition(buckets, "bucket")
                    .mapInArrow(gather_names, "key long, names binary"), "shared-names")
-    windows = rows.join(names, "key").select("key", "id", "text", "names").mapInArrow(lambda b: shared_windows(b, buckets), "bucket int, " + ", ".join(f"{x} binary" for x in WINDOW_FIELDS[1:]))
+    common = common_names(names)
+    windows = rows.join(names, "key").select("key", "id", "text", "names").mapInArrow(lambda b: shared_windows(b, buckets, common), "bucket int, " + ", ".join(f"{x} binary" for x in WINDOW_FIELDS[1:]))
     spans = windows.repartition(buckets, "bucket").mapInArrow(repeated_spans, SPANS)
     by_row = stored(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     found = rows.join(by_row, F.col("key") == F.col("row"), "left").select("id", "text", "spans")

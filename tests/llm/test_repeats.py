@@ -4,7 +4,10 @@ import hashlib
 import os
 import random
 
+import numpy as np
+
 from propwise.llm import repeats
+from propwise.llm.packed import unpack
 
 
 def expected(rows):
@@ -39,6 +42,24 @@ def test_made_up_passages(spark):
     assert result(repeats.remove_repeats(docs)) == expected(rows)
 
 
+def test_passage_in_very_many_texts(spark, monkeypatch):
+    random.seed(3)
+    draw = lambda n: "".join(random.choice("abcdefgh ") for _ in range(n))
+    passage, copy = draw(90), draw(120) + "x" * 70
+    rows = [(i, draw(random.randint(0, 40)) + passage + draw(random.randint(0, 40)) if i % 2 else copy) for i in random.sample(range(100_000), 12_000)]
+    sort, crowded = repeats.repeated_spans, spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        batches = list(batches)
+        names = np.concatenate([np.zeros(0, np.uint32), *[unpack(b.column(1), np.uint32) for b in batches]])
+        crowded.add(int((np.unique(names, return_counts=True)[1] > 5000).sum()))
+        yield from sort(batches)
+
+    monkeypatch.setattr(repeats, "repeated_spans", watched)
+    assert result(repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+    assert crowded.value == 0
+
+
 def test_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
