@@ -1,9 +1,9 @@
 """Cross-validated boosted trees with held-out early stopping (MLlib GBT).
 
-Each fold model is fitted once to a round budget; ``evaluateEachIteration`` on
-the held-out fold gives the loss after every round, the patience rule picks
-the best round, and predictions at that round sum the first trees' weighted
-outputs, so no refit is needed.  Probabilities follow MLlib's logistic loss:
+Each fold model is fitted for a number of rounds; ``evaluateEachIteration`` on
+the held-out fold gives the loss after every round.  If the loss still fell
+within the last ``patience`` rounds, the fold is fitted again for twice as many.
+Predictions use the trees up to the best round.  Probabilities follow MLlib's logistic loss:
 ``p = 1 / (1 + exp(-2 * margin))``.
 """
 
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+FIRST_ROUNDS = 50  # besides the patience
+
+
 @dataclass(frozen=True)
 class GBTParams:
-    """Booster settings.  ``max_iter`` is the round budget per fold."""
+    """Booster settings.  ``max_iter`` bounds the rounds per fold if patience does not end them."""
 
-    max_iter: int = 20
+    max_iter: int = 50_000
     step_size: float = 0.1
     max_depth: int = 5
     subsampling_rate: float = 0.8
@@ -59,18 +62,22 @@ def best_round(losses: list[float], patience: int) -> tuple[int, int]:
 
 def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: GBTParams,
              features: str = "features", label: str = "label") -> FoldModel:
-    gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=params.max_iter,
-                        stepSize=params.step_size, maxDepth=params.max_depth,
+    gbt = GBTClassifier(featuresCol=features, labelCol=label, stepSize=params.step_size, maxDepth=params.max_depth,
                         subsamplingRate=params.subsampling_rate,
                         featureSubsetStrategy=params.feature_subset,
                         minInstancesPerNode=params.min_instances_per_node, seed=params.seed,
                         lossType="logistic")
     labelled = train.withColumn(label, F.col(label).cast("double"))
-    model = gbt.fit(labelled)
     held = valid.withColumn(label, F.col(label).cast("double"))
-    # MLlib reports twice the binary log loss for its logistic loss.
-    losses = [x / 2.0 for x in model.evaluateEachIteration(held)]
-    best_i, seen = best_round(losses, params.patience)
+    rounds = min(params.max_iter, params.patience + FIRST_ROUNDS)
+    while True:
+        model = gbt.setMaxIter(rounds).fit(labelled)
+        # MLlib reports twice the binary log loss for its logistic loss.
+        losses = [x / 2.0 for x in model.evaluateEachIteration(held)]
+        best_i, seen = best_round(losses, params.patience)
+        if seen - best_i >= params.patience or rounds >= params.max_iter:
+            break
+        rounds = min(params.max_iter, 2 * rounds)
     return FoldModel(fold, model, seen, best_i, losses[best_i - 1],
                      train.count(), valid.count())
 
@@ -92,25 +99,17 @@ def fit_folds(data: DataFrame, params: GBTParams, k: int = 5, fold_col: str = "f
 
 def probability(fm: FoldModel, df: DataFrame, out: str, features: str = "features") -> DataFrame:
     """Add the probability of label 1 from the fold model at its best round."""
-    model = fm.model
-    if fm.best_round >= model.getNumTrees:
-        scored = model.setFeaturesCol(features).setProbabilityCol(f"_prob_{out}") \
-                      .setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}").transform(df)
-        return (scored.withColumn(out, vector_to_array(f"_prob_{out}")[1])
-                      .drop(f"_prob_{out}", f"_raw_{out}", f"_pred_{out}"))
-    return tree_sum_probability(model, fm.best_round, df, out, features)
+    return tree_sum_probability(fm.model, fm.best_round, df, out, features)
 
 
 def tree_sum_probability(model: GBTClassificationModel, rounds: int, df: DataFrame, out: str,
                          features: str = "features") -> DataFrame:
     """Probability of label 1 from the model's first ``rounds`` trees."""
-    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
-    scored = df
-    names = []
-    for i, tree in enumerate(trees):
-        name = f"_t{i}_{out}"
-        scored = tree.setFeaturesCol(features).setPredictionCol(name).transform(scored)
-        names.append(name)
-    margin = sum((F.lit(w) * F.col(n) for w, n in zip(weights, names)), F.lit(0.0))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
-    return scored.withColumn(out, p).drop(*names)
+    if rounds < model.getNumTrees:
+        whole = model._java_obj
+        model = GBTClassificationModel(df.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            f"{model.uid}_{rounds}", whole.trees()[:rounds], whole.treeWeights()[:rounds], model.numFeatures, 2))
+    scored = model.setFeaturesCol(features).setProbabilityCol(f"_prob_{out}") \
+                  .setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}").transform(df)
+    return (scored.withColumn(out, vector_to_array(f"_prob_{out}")[1])
+                  .drop(f"_prob_{out}", f"_raw_{out}", f"_pred_{out}"))
