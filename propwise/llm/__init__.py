@@ -13,6 +13,9 @@ Each module holds one operator with its own general interface and a thin
 * ``warc``          -- web archives packaged as ZIP.
 * ``repeats``       -- repeated passages by suffix sorting.
 * ``token_store``   -- token ids in binary shards with a keyed index.
+* ``sharding``      -- reproducible shuffle into equal shards.
+* ``clusters``      -- centroid clustering with exact distances.
+* ``negatives``     -- hard-negative mining over embeddings.
 
 ``text`` and ``store`` hold what several of them share.  Nothing else in the
 library imports this sub-package.

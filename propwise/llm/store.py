@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -31,3 +35,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a shared folder, for use inside tasks."""
     return fs.FileSystem.from_uri(folder)
+
+
+def table_blocks(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Read a written table inside a task, at most ``rows`` rows at a time."""
+    system, root = open_folder(folder)
+    for info in system.get_file_info(fs.FileSelector(root)):
+        if info.path.endswith(".parquet"):
+            with system.open_input_file(info.path) as file:
+                yield from pq.ParquetFile(file).iter_batches(rows)
