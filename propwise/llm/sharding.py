@@ -85,7 +85,7 @@ def _in_key_order(rows: DataFrame, key: str) -> DataFrame:
                          F.monotonically_increasing_id().alias("read_at"))
     order = [F.col("row").getField(key).asc_nulls_first(), F.col("content"), F.col("read_at")]
     return stored(marked.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .select("row", F.monotonically_increasing_id().alias("at")), "rows-in-key-order")
+                  .select("row", F.monotonically_increasing_id().alias("at")), "rows-in-key-order", "zstd")
 
 
 def write_shards(rows: DataFrame, key: str, shards: int = SHARDS, seed: int = SEED, folder: str | None = None) -> Shards:
@@ -117,7 +117,7 @@ def write_shards(rows: DataFrame, key: str, shards: int = SHARDS, seed: int = SE
     kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c.lower() not in own]
     placed = ordered.select("row", place("at").alias("place")).select(*kept, "place.row_number", "place.slot", "place.shard")
     (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-           .write.partitionBy("shard").parquet(folder))
+           .write.option("compression", "zstd").partitionBy("shard").parquet(folder))
     return Shards(folder, total, placed.schema)
 
 

@@ -15,7 +15,7 @@ from propwise.session import run_folder
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write a table to a new shared folder and read it back.
 
     Later plans start from the files, so lost executors repeat no earlier work,
@@ -26,7 +26,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     # Nothing reads the write's shuffles once the table is complete.
     spark.conf.set(CLEAN_UP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", compression).parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
