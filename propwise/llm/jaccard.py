@@ -219,8 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
-    dealt = rows.mapInArrow(lambda b: deal_shingles(b, buckets), PART).repartition(buckets, "bucket")
-    sets = stored(dealt.mapInArrow(lambda b: keep_shared(b, buckets), PART).repartition(buckets, "bucket")
+    dealt = rows.mapInArrow(lambda b: deal_shingles(b, buckets), PART).repartitionById(buckets, "bucket")
+    sets = stored(dealt.mapInArrow(lambda b: keep_shared(b, buckets), PART).repartitionById(buckets, "bucket")
                   .mapInArrow(gather_sets, "doc_id long, n_shingles long, n_shared long, shared binary"), "shingle-sets")
     class_key = F.when(F.col("n_shared") == F.col("n_shingles"), F.md5("shared")).otherwise(F.col("doc_id").cast("string"))
     keyed = sets.where("n_shared > 0").withColumn("class", class_key)

@@ -93,7 +93,10 @@ def fit(rows: np.ndarray, ids: np.ndarray, grades: np.ndarray, steps: int = 300,
 
 
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> OrdinalModel:
-    """Fit on at most about ``max_labelled`` labelled documents, drawn by a hash of their id.
+    """Fit on at most ``max_labelled`` labelled documents, those whose ids have the smallest hashes.
+
+    The draw and the order of its rows depend on the ids alone, so every run
+    over the same rows fits the same model.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; rows without either
     value are left out.  Without any usable label every document gets the same score.
@@ -101,19 +104,19 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     graded = (labels.where("doc_id is not null and quality is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
               .select(F.col("doc_id").alias("_id"), F.when(F.col("toxic") > 0, 0).when(F.col("quality") > 0, 2).otherwise(1).alias("_grade")))
-    share = min(1.0, max_labelled / max(1, labels.count()))
-    drawn = graded.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(max_labelled)
+    drawn = graded.orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
     # The labelled side is broadcast: it has at most max_labelled rows of two numbers.
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("_grade", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("_grade", "text", F.col("_id").cast("long"))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
                 rows, ids = features(data, offsets)
                 cuts = np.searchsorted(rows, np.arange(end - first + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.ListArray.from_arrays(cuts, ids.astype(np.int32))], ["grade", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.ListArray.from_arrays(cuts, ids.astype(np.int32)), batch.column(2)[first:end]], ["grade", "ids", "doc_id"])
 
-    table = sample.mapInArrow(listed, "grade int, ids array<int>").toArrow()
+    table = sample.mapInArrow(listed, "grade int, ids array<int>, doc_id long").toArrow()
+    table = table.sort_by("doc_id")
     counts = np.array(table.column(1).combine_chunks().value_lengths().to_numpy(zero_copy_only=False), np.int64)
     ids = table.column(1).combine_chunks().flatten().to_numpy().astype(np.int64)
     return fit(np.repeat(np.arange(len(counts)), counts), ids, table.column(0).to_numpy().astype(np.int64))

@@ -238,12 +238,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    names = stored(rows.select("key", "text").mapInArrow(lambda b: deal_shingles(b, buckets, _names, np.uint32), PART).repartition(buckets, "bucket")
-                   .mapInArrow(lambda b: keep_shared(b, buckets, np.uint32), PART).repartition(buckets, "bucket")
+    names = stored(rows.select("key", "text").mapInArrow(lambda b: deal_shingles(b, buckets, _names, np.uint32), PART).repartitionById(buckets, "bucket")
+                   .mapInArrow(lambda b: keep_shared(b, buckets, np.uint32), PART).repartitionById(buckets, "bucket")
                    .mapInArrow(gather_names, "key long, names binary"), "shared-names")
     common = common_names(names)
     windows = rows.join(names, "key").select("key", "id", "text", "names").mapInArrow(lambda b: shared_windows(b, buckets, common), "bucket int, " + ", ".join(f"{x} binary" for x in WINDOW_FIELDS[1:]))
-    spans = windows.repartition(buckets, "bucket").mapInArrow(repeated_spans, SPANS)
+    spans = windows.repartitionById(buckets, "bucket").mapInArrow(repeated_spans, SPANS)
     by_row = stored(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     found = rows.join(by_row, F.col("key") == F.col("row"), "left").select("id", "text", "spans")
     return (found.mapInArrow(cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

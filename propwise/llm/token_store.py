@@ -149,14 +149,6 @@ class WordEncoder:
 _PLAIN, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _PLAIN[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")] = True
 _MARK[list(b".,;:!?%*$#&)")] = True
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def word_encoder(path: str) -> WordEncoder:
-    """This Python worker's encoder, kept between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
 
 
 # --- writing --------------------------------------------------------------
@@ -168,14 +160,16 @@ def write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     """Encode one partition (``shard``, ``key``, ``text``, sorted by key) into one file.
 
     The file's name is new on every attempt; only the attempt that Spark counts
-    reports its name.
+    reports its name.  The table of encoded words lives as long as the shard, so
+    later tasks of the Python worker have its memory.
     """
-    encoder, out, file, shard, keys, lengths = word_encoder(tokenizer), None, "", 0, [], []
-    kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    encoder, out, file, shard, keys, lengths = None, None, "", 0, [], []
     for batch in batches:
         if not batch.num_rows:
             continue
         if out is None:
+            encoder = WordEncoder(tokenizer)
+            kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             system, root = open_folder(folder)
             system.create_dir(root, recursive=True)
             shard, file = batch.column(0)[0].as_py(), f"ids-{uuid.uuid4().hex}.bin"
