@@ -21,10 +21,13 @@ from propwise.operators.encode import category_rate, one_hot_columns
 from propwise.operators.latest import latest_by
 from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labelled_profile, labels_by_record
-from propwise.plans.cleaning import clean_log_frame, clean_profile_frame
-from propwise.plans.labels import FOLD_SEED, NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, customer_features_of
-from propwise.session import written
-from propwise.sources.schemas import FEATURE_PRODUCTS
+from propwise.plans.cleaning import CLEAN_PROFILE_COLUMNS, clean_log_frame, clean_profile_frame
+from propwise.plans.labels import (FOLD_SEED, N_FOLDS, NEGATIVES_PER_POSITIVE, RESAMPLE_SEED,
+                                   customer_features_of)
+from propwise.session import storage_root, written
+from propwise.sources.schemas import FEATURE_PRODUCTS, PROPENSITY_INPUTS
+from propwise.sources.stages import StageStore, input_version
+from propwise.sources.tables import table_path
 
 # Indicator families of the account features: (cleaned column, prefix, values).
 # Values are compared lower-cased with '-' read as '_'.
@@ -115,16 +118,18 @@ def feature_columns() -> list[str]:
 
 
 def attach_features(anchor: DataFrame, account: DataFrame, customer: DataFrame,
-                    product: DataFrame) -> DataFrame:
+                    product: DataFrame, stored: bool = False) -> DataFrame:
     """Left-join account, customer and product features to anchor rows and
     fill missing values with 0.  Null open dates match each other.
 
     The features are written before the joins, and customer and product
     features form one table, so that each join reads two plain inputs and a
-    customer with very many rows can be split over several tasks.
+    customer with very many rows can be split over several tasks.  ``stored``
+    says that ``account`` is a written table already.
     """
-    acct = written(account.withColumnRenamed("cust_id", "_a_cust").withColumnRenamed("open_date", "_a_open"),
-                   "account-features")
+    acct = account.withColumnRenamed("cust_id", "_a_cust").withColumnRenamed("open_date", "_a_open")
+    if not stored:
+        acct = written(acct, "account-features")
     by_customer = written(customer.join(product, "cust_id", "full"), "customer-features")
     cond = [anchor.cust_id == acct._a_cust, anchor.open_date.eqNullSafe(acct._a_open)]
     joined = (anchor.join(acct, cond, "left").drop("_a_cust", "_a_open")
@@ -134,94 +139,172 @@ def attach_features(anchor: DataFrame, account: DataFrame, customer: DataFrame,
     return joined.select(*keep, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in feats])
 
 
-def labelled_cleaned(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cleaned training records with their label."""
-    return cleaned.where(F.col("origin") == "train").join(labels, "row_id", "left")
+def between(df: DataFrame, start: str, end: str) -> DataFrame:
+    return df.where(F.col("month").between(month_literal(start), month_literal(end)))
+
+
+def sampled_anchor(spark: SparkSession, window: DataFrame, label_month: str, ratio: int = NEGATIVES_PER_POSITIVE,
+                   seed: int = RESAMPLE_SEED, folds: int = N_FOLDS, fold_seed: int = FOLD_SEED) -> DataFrame:
+    """The label month's resampled records with a class-balanced ``fold``.
+
+    Only keys and labels are resampled and dealt; features are joined to what
+    was drawn.  The rows are read twice, to rank and to join back, so they are
+    written once.
+    """
+    snap = window.where(F.col("month") == month_literal(label_month)).select("row_id", "label", "cust_id", "open_date")
+    sampled = written(negative_resample(spark, snap, ratio, seed), "resampled")
+    fold_of = stratified_folds(sampled, folds, fold_seed).select("row_id", "fold")
+    return sampled.join(fold_of, "row_id", "left")
+
+
+def train_log_of(log: DataFrame, start: str, cutoff: str) -> DataFrame:
+    """Training log rows with ``start <= month < cutoff``."""
+    return log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(start)) & (F.col("month") < month_literal(cutoff)))
 
 
 def training_table(spark: SparkSession, cleaned: DataFrame, log: DataFrame, labels: DataFrame,
-                   label_month: str, start: str, cutoff: str,
-                   ratio: int = NEGATIVES_PER_POSITIVE, seed: int = RESAMPLE_SEED,
-                   folds: int = 0, fold_seed: int = FOLD_SEED) -> DataFrame:
+                   label_month: str, start: str, cutoff: str) -> DataFrame:
     """Resampled label-month records with features at the cutoff.
 
     Features use the unsampled history; resampling happens before the joins
-    so only the sampled rows are widened.  Keeps ``row_id`` for fold joins.
-    With ``folds`` the rows also get a class-balanced ``fold``, assigned on the
-    narrow resampled anchor (record number and label are all it needs).  The
-    anchor is read twice, to rank and to join back, so it is written once.
+    so only the sampled rows are widened.  Keeps ``row_id`` and ``fold``.
     """
-    train = labelled_cleaned(cleaned, labels)
-    window = train.where(F.col("month").between(month_literal(start), month_literal(cutoff)))
-    snap = window.where(F.col("month") == month_literal(label_month)).select(
-        "row_id", "label", "cust_id", "open_date")
-    sampled = negative_resample(spark, snap, ratio, seed)
-    if folds:
-        sampled = sampled.checkpoint()
-        fold_of = stratified_folds(sampled, folds, fold_seed).select("row_id", "fold")
-        sampled = sampled.join(fold_of, "row_id", "left")
-    account = account_features_of(window, start, cutoff)
-    customer = customer_features_of(window, start, cutoff, month=F.col("month"))
-    train_log = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(start))
-                          & (F.col("month") < month_literal(cutoff)))
-    product = product_features_of(train_log, cutoff)
-    return attach_features(sampled, account, customer, product)
-
-
-def scoring_table(cleaned: DataFrame, log: DataFrame, labels: DataFrame,
-                  dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Every distinct scoring record with features at the scoring month.
-
-    Scoring records are appended to the training window, so each account's
-    latest record is its scoring record, while rates only count labelled
-    history before the scoring month.
-    """
-    train = labelled_cleaned(cleaned, labels)
-    window = train.where(F.col("month").between(month_literal(dates.start), month_literal(dates.cutoff)))
-    test = cleaned.where(F.col("origin") == "test").withColumn("label", F.lit(None).cast("int"))
-    both = window.unionByName(test.select(*window.columns))
-    anchor = test.select("row_id", "cust_id", "open_date").dropDuplicates(["row_id"])
-    cutoff = dates.score_month
-    account = account_features_of(both, dates.start, cutoff)
-    customer = customer_features_of(both, dates.start, cutoff, month=F.col("month"))
-    train_log = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(dates.start))
-                          & (F.col("month") < month_literal(dates.cutoff)))
-    all_log = train_log.unionByName(log.where(F.col("origin") == "test"))
-    product = product_features_of(all_log, cutoff)
-    return attach_features(anchor, account, customer, product)
-
-
-def inputs(spark: SparkSession, data_dir: str):
-    """Cleaned profile, cleaned log and labels of one data folder.
-
-    The cleaned tables feed several feature builders for training and scoring,
-    so they are written once as Parquet (to the shared checkpoint folder)
-    instead of re-running the joint cleaning inside every plan.  The two
-    cleanings are independent jobs, so they are written from two driver
-    threads at once and their small stages share the cluster.
+    window = between(labelled_cleaned(cleaned, labels), start, cutoff)
+    return attach_features(sampled_anchor(spark, window, label_month), account_features_of(window, start, cutoff),
+                           customer_features_of(window, start, cutoff, month=F.col("month")),
+                           product_features_of(train_log_of(log, start, cutoff), cutoff))
+
+
+class Preparation:
+    """The stored tables of one propensity run, each computed once.
+
+    Set ``train`` has the label month's resampled records with features at the
+    training cutoff.  Set ``test`` has every distinct scoring record with
+    features at the scoring month: scoring records are appended to the training
+    window, so each account's latest record is its scoring record, while rates
+    count labelled history before the scoring month only.
+
+    Tables are found again by later runs with the same dates, data folder and
+    ``version``, which follows from the input files unless the caller names one.
     """
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        cleaned = pool.submit(lambda: written(clean_profile_frame(spark, data_dir), "cleaned-profile"))
-        log = pool.submit(lambda: written(clean_log_frame(spark, data_dir), "cleaned-log"))
-        return cleaned.result(), log.result(), labels_by_record(spark, data_dir)
+
+    LAYOUT = 1  # raise it when a stage's code gives other tables
+
+    def __init__(self, spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES, version: str | None = None, root: str | None = None):
+        self.spark, self.data_dir, self.dates = spark, data_dir.rstrip("/"), dates
+        self.version = version or input_version(spark, [table_path(data_dir, name) for name in PROPENSITY_INPUTS])
+        self.store = StageStore(spark, root or f"{storage_root(spark)}/propwise/preparation", self.version)
+
+    def _stage(self, name: str, build, partition_by=(), **parameters) -> DataFrame:
+        return self.store.table(name, build, partition_by, source=self.data_dir, layout=self.LAYOUT, **parameters)
+
+    def profile(self) -> DataFrame:
+        """Cleaned profiles of both origins."""
+        stored = self._stage("profile", lambda: clean_profile_frame(self.spark, self.data_dir), ["origin", "month"])
+        return stored.withColumn("month", F.col("month").cast("date")).select(*CLEAN_PROFILE_COLUMNS)
+
+    def log(self) -> DataFrame:
+        """Cleaned product logs of both origins."""
+        return self._stage("log", lambda: clean_log_frame(self.spark, self.data_dir), ["origin"])
+
+    def record_labels(self) -> DataFrame:
+        return self._stage("record_labels", lambda: labels_by_record(self.spark, self.data_dir))
+
+    def cleaned(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Profiles, logs and labels; the three are independent jobs and are written at the same time."""
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            return tuple(job.result() for job in [pool.submit(f) for f in (self.profile, self.log, self.record_labels)])
+
+    def labels(self) -> DataFrame:
+        """Label, customer and open date of every record of the label month."""
+        month = self.dates.label_month
+        return self._stage("labels", lambda: labelled_cleaned(self.profile(), self.record_labels())
+                           .where(F.col("month") == month_literal(month)).select("label", "cust_id", "open_date"), month=month)
+
+    def _cutoff(self, set_name: str) -> str:
+        return self.dates.cutoff if set_name == "train" else self.dates.score_month
+
+    def _window(self, set_name: str) -> DataFrame:
+        """The records whose history the set's features are made of, with labels."""
+        train = between(labelled_cleaned(self.profile(), self.record_labels()), self.dates.start, self.dates.cutoff)
+        if set_name == "train":
+            return train
+        test = self.profile().where(F.col("origin") == "test").withColumn("label", F.lit(None).cast("int"))
+        return train.unionByName(test.select(*train.columns))
+
+    def _features(self, name: str, set_name: str, build) -> DataFrame:
+        return self._stage(name, build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff, at=self._cutoff(set_name))
+
+    def account_features(self, set_name: str) -> DataFrame:
+        return self._features("account_features", set_name, lambda: account_features_of(self._window(set_name), self.dates.start, self._cutoff(set_name)))
+
+    def customer_features(self, set_name: str) -> DataFrame:
+        return self._features("customer_features", set_name, lambda: customer_features_of(
+            self._window(set_name), self.dates.start, self._cutoff(set_name), month=F.col("month")))
+
+    def product_features(self, set_name: str) -> DataFrame:
+        def build() -> DataFrame:
+            log = train_log_of(self.log(), self.dates.start, self.dates.cutoff)
+            if set_name == "test":
+                log = log.unionByName(self.log().where(F.col("origin") == "test"))
+            return product_features_of(log, self._cutoff(set_name))
+        return self._features("product_features", set_name, build)
+
+    def dataset(self, set_name: str) -> DataFrame:
+        """The rows to train on, with their ``fold``, or to score, with all features."""
+        def build() -> DataFrame:
+            self.cleaned()
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                parts = list(pool.map(lambda stage: stage(set_name), (self.account_features, self.customer_features, self.product_features)))
+            anchor = (sampled_anchor(self.spark, self._window("train"), self.dates.label_month) if set_name == "train" else
+                      self.profile().where(F.col("origin") == "test").select("row_id", "cust_id", "open_date").dropDuplicates(["row_id"]))
+            return attach_features(anchor, *parts, stored=True)
+        return self._stage("dataset", build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff,
+                           label_month=self.dates.label_month, at=self._cutoff(set_name),
+                           resampling=[NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, N_FOLDS, FOLD_SEED])
+
+
+def labelled_cleaned(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cleaned training records with their label."""
+    return cleaned.where(F.col("origin") == "train").join(labels, "row_id", "left")
+
+
+def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned profile, cleaned log and labels of one data folder, from the stored tables."""
+    return Preparation(spark, data_dir).cleaned()
+
+
+def preparation_snapshots(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES,
+                          version: str | None = None, root: str | None = None) -> DataFrame:
+    """Store the table of every stage of a run, and count the rows read back per stage and set."""
+    run = Preparation(spark, data_dir, dates, version, root)
+    profile, log, _ = run.cleaned()
+    tables = [(name, part, table.where(F.col("origin") == part)) for name, table in (("profile", profile), ("log", log)) for part in ("train", "test")]
+    tables.append(("labels", "train", run.labels()))
+    for part in ("train", "test"):
+        dataset = run.dataset(part)
+        tables += [(name, part, getattr(run, name)(part)) for name in ("account_features", "customer_features", "product_features")]
+        tables.append(("dataset", part, dataset))
+    counts = [t.agg(F.lit(stage).alias("stage"), F.lit(part).alias("set_name"), F.count("*").alias("rows")) for stage, part, t in tables]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 def training_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Resampled label-month records with their features (``row_id`` kept)."""
-    cleaned, log, labels = inputs(spark, data_dir)
-    return training_table(spark, cleaned, log, labels, dates.label_month, dates.start, dates.cutoff)
+    return Preparation(spark, data_dir, dates).dataset("train").drop("fold")
 
 
 def scoring_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Scoring records with their features at the scoring month."""
-    cleaned, log, labels = inputs(spark, data_dir)
-    return scoring_table(cleaned, log, labels, dates)
+    return Preparation(spark, data_dir, dates).dataset("test")
 
 
 def account_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Per account at the training cutoff: indicators and category purchase rates."""
-    cleaned = labelled_cleaned(clean_profile_frame(spark, data_dir), labels_by_record(spark, data_dir))
-    return account_features_of(cleaned, dates.start, dates.cutoff)
+    return Preparation(spark, data_dir, dates).account_features("train")
 
 
 def assemble(df: DataFrame, features: list[str] | None = None, out: str = "features") -> DataFrame:
@@ -242,10 +325,7 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
     """Per customer at the training cutoff: ever-held flags and recency classes."""
-    log = clean_log_frame(spark, data_dir)
-    window = log.where((F.col("origin") == "train") & (F.col("month") >= month_literal(dates.start))
-                       & (F.col("month") < month_literal(dates.cutoff)))
-    return product_features_of(window, dates.cutoff)
+    return Preparation(spark, data_dir, dates).product_features("train")
 
 
 def combine_feature_blocks(spark: SparkSession, data_dir: str,

@@ -12,18 +12,18 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.functions import add_months_text, month_literal
-from propwise.operators.gbt import FoldModel, GBTParams, fit_folds, probability
+from propwise.operators.boosting import BoostParams, FoldModel, fit_folds, probability
 from propwise.operators.metrics import log_loss, roc_auc
 from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record, table
 from propwise.plans.cleaning import clean_tagged_logs, fill_profiles, parse_profiles
-from propwise.plans.features import (account_features_of, assemble, attach_features, inputs,
-                                     labelled_cleaned, product_features_of, scoring_table,
-                                     training_table)
+from propwise.plans.features import (Preparation, account_features_of, attach_features, between, feature_columns,
+                                     labelled_cleaned, product_features_of, train_log_of, training_table)
 from propwise.plans.labels import N_FOLDS, customer_features_of
 from propwise.session import run_folder, written
 from propwise.sources.schemas import UNUSED_PROFILE_COLUMNS
@@ -32,7 +32,7 @@ from propwise.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
-DEFAULT_PARAMS = GBTParams()
+DEFAULT_PARAMS = BoostParams()
 
 
 @dataclass
@@ -58,45 +58,34 @@ class TrainedRun:
         return scored.withColumn("score", sum(cols, F.lit(0.0)) / F.lit(len(cols)))
 
 
-def train_run(spark: SparkSession, cleaned: DataFrame, log_df: DataFrame, labels: DataFrame,
-              label_month: str, start: str, cutoff: str, params: GBTParams) -> TrainedRun:
-    table = training_table(spark, cleaned, log_df, labels, label_month, start, cutoff, folds=N_FOLDS)
-    train = assemble(table).checkpoint()
-    return TrainedRun(train, None, fit_folds(train, params, N_FOLDS))
+def with_features(df: DataFrame) -> DataFrame:
+    """Gather the features, in their fixed order, in one array column."""
+    return df.select(*[c for c in df.columns if c not in set(feature_columns())],
+                     F.array(*[F.col(c).cast("double") for c in feature_columns()]).alias("features"))
 
 
 _RUNS: dict = {}
 
 
 def trained(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES,
-            params: GBTParams = DEFAULT_PARAMS, scoring: bool = False) -> TrainedRun:
-    """The fold ensemble for one data folder, trained once per session and
-    shared by the jobs that read it.
+            params: BoostParams = DEFAULT_PARAMS, scoring: bool = False) -> TrainedRun:
+    """The fold ensemble for one state of a data folder, trained once per
+    session and shared by the jobs that read it.
 
-    With ``scoring`` the assembled scoring table is built too, from a second
-    driver thread while the folds train (the two only share the cleaned
-    inputs), so its jobs fill the slots the small boosting stages leave free.
+    With ``scoring`` the scoring table is prepared too, from a second driver
+    thread while the training table is made and the folds train.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), dates, params)
-    run = _RUNS.get(key)
-    if run is None or (scoring and run.scoring is None):
-        cleaned, log_df, labels = inputs(spark, data_dir)
-
-        def build_scoring() -> DataFrame:
-            return assemble(scoring_table(cleaned, log_df, labels, dates)).checkpoint()
-
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            pending = pool.submit(build_scoring) if scoring else None
-            if run is None:
-                run = train_run(spark, cleaned, log_df, labels, dates.label_month, dates.start,
-                                dates.cutoff, params)
-                for fm in run.folds:
-                    log.info("fold %d: best round %d of %d, held-out log loss %.5f",
-                             fm.fold, fm.best_round, fm.rounds, fm.best_log_loss)
-            if pending is not None:
-                run.scoring = pending.result()
-        _RUNS[key] = run
-    return run
+    prepared = Preparation(spark, data_dir, dates)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), prepared.version, dates, params)
+    prepared.cleaned()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(prepared.dataset, "test") if scoring else None
+        if key not in _RUNS:
+            train = with_features(prepared.dataset("train"))
+            _RUNS[key] = TrainedRun(train, None, fit_folds(train, params, N_FOLDS))
+        if pending is not None:
+            _RUNS[key].scoring = with_features(pending.result())
+    return _RUNS[key]
 
 
 def gbt_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,47 +153,39 @@ def cleaned_up_to(parsed: DataFrame, month: str) -> DataFrame:
 def evaluation_table(cleaned: DataFrame, log_df: DataFrame, labels: DataFrame, month: str,
                      start: str) -> DataFrame:
     """Labelled training records of ``month`` with features at cutoff ``month``."""
-    train = labelled_cleaned(cleaned, labels)
-    window = train.where(F.col("month").between(month_literal(start), month_literal(month)))
+    window = between(labelled_cleaned(cleaned, labels), start, month)
     anchor = window.where((F.col("month") == month_literal(month)) & F.col("label").isNotNull()) \
                    .select("row_id", "label", "cust_id", "open_date")
-    account = account_features_of(window, start, month)
-    customer = customer_features_of(window, start, month, month=F.col("month"))
-    train_log = log_df.where((F.col("origin") == "train") & (F.col("month") >= month_literal(start))
-                             & (F.col("month") < month_literal(month)))
-    return attach_features(anchor, account, customer, product_features_of(train_log, month))
+    return attach_features(anchor, account_features_of(window, start, month),
+                           customer_features_of(window, start, month, month=F.col("month")),
+                           product_features_of(train_log_of(log_df, start, month), month))
 
 
 def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BACKTEST_MONTHS),
-                            start: str = DEFAULT_DATES.start, params: GBTParams = DEFAULT_PARAMS) -> DataFrame:
+                            start: str = DEFAULT_DATES.start, params: BoostParams = DEFAULT_PARAMS) -> DataFrame:
     """Retrain at each label month and measure ROC AUC on the next month's records.
 
     Nothing later than a cutoff reaches its features: bands and modes are
     learned from the records up to that month, and records without a month are
     left out.  A scored record's own attributes count as known.
 
-    The cutoffs share the parsed inputs and nothing else, so each is trained
-    and evaluated from its own driver thread; the many small boosting jobs of
-    the five runs interleave on the cluster instead of queueing behind each
-    other.  Each run's one-row result is written before the runs are stacked.
+    The cutoffs' tables are independent, so they are made from driver threads
+    at the same time.  All cutoffs' fold models then train in one job.
     """
     parsed, log_df = history(spark, data_dir)
-    labels = labels_by_record(spark, data_dir)
-    needed = sorted({*months, *(add_months_text(m, 1) for m in months)})
+    labels = written(labels_by_record(spark, data_dir), "record-labels")
+    after = {m: add_months_text(m, 1) for m in months}
+    needed = sorted({*months, *after.values()})
     with ThreadPoolExecutor(max_workers=max(1, len(needed))) as pool:
         cleaned = dict(zip(needed, pool.map(lambda m: cleaned_up_to(parsed, m), needed)))
+        trains = list(pool.map(lambda m: written(with_features(training_table(spark, cleaned[m], log_df, labels, m, start, m))
+                                                 .withColumn("label_month", F.lit(m)), "training-set"), months))
+        evaluations = list(pool.map(lambda m: written(with_features(evaluation_table(cleaned[after[m]], log_df, labels, after[m], start)), "evaluation-set"), months))
+    models = fit_folds(reduce(DataFrame.unionByName, trains), params, N_FOLDS, "label_month")
 
-    def backtest(label_month: str) -> DataFrame:
-        run = train_run(spark, cleaned[label_month], log_df, labels, label_month, start, label_month, params)
-        next_month = add_months_text(label_month, 1)
-        evaluation = assemble(evaluation_table(cleaned[next_month], log_df, labels, next_month, start)).checkpoint()
-        auc = roc_auc(run.ensemble(evaluation), "label", "score").select(
-            F.lit(label_month).alias("label_month"), "positives", "negatives", "auc")
-        return auc.checkpoint()
-
-    with ThreadPoolExecutor(max_workers=max(1, len(months))) as pool:
-        parts = list(pool.map(backtest, months))
-    results = parts[0]
-    for part in parts[1:]:
-        results = results.unionByName(part)
-    return results
+    def scored(month: str, evaluation: DataFrame) -> DataFrame:
+        run = TrainedRun(evaluation, None, [m for m in models if m.group == month])
+        return run.ensemble(evaluation).select(F.lit(month).alias("label_month"), "label", "score")
+
+    rows = written(reduce(DataFrame.unionByName, map(scored, months, evaluations)), "backtest-scores")
+    return roc_auc(rows, "label", "score", ["label_month"]).select("label_month", "positives", "negatives", "auc")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propwise.operators.metrics import quantile_bucket
 from propwise.operators.ranking import sums_before
-from propwise.plans.cleaning import clean_profile_frame
+from propwise.plans.features import Preparation
 from propwise.plans.labels import NEGATIVES_PER_POSITIVE, label_snapshot
 from propwise.plans.modeling import out_of_fold_predictions, propensity_scores
 
@@ -68,5 +68,5 @@ def segment_summary(scores: DataFrame, profile: DataFrame) -> DataFrame:
 
 def segment_propensity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each segment and channel has and how likely they are to buy."""
-    profile = clean_profile_frame(spark, data_dir).where(F.col("origin") == "test")
+    profile = Preparation(spark, data_dir).profile().where(F.col("origin") == "test")
     return segment_summary(propensity_scores(spark, data_dir), profile)

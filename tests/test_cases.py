@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from propwise.functions import (canonical_code, months_since, parse_decimal, recency_bucket,
                                 shift_month, strip_ws, whole_periods_since)
 from propwise.operators.encode import interval_columns, minmax_scale, one_hot_columns
-from propwise.operators.gbt import best_round
 from propwise.operators.impute import fill_group_mode, fill_mean, fill_mode
 from propwise.operators.kmeans import fit_bands
 from propwise.operators.latest import latest_by
@@ -178,13 +177,6 @@ def test_latest_by_keeps_greatest(spark):
     assert got == [(1, "", "y"), (1, "d", "z"), (2, "d", "w")]
 
 
-def test_best_round_patience():
-    losses = [5, 4, 3, 3.5, 3.2, 3.1, 2.0]
-    assert best_round(losses, 200) == (7, 7)
-    assert best_round(losses, 2) == (3, 5)
-    assert math.isclose(losses[best_round(losses, 2)[0] - 1], 3)
-
-
 def test_csv_reader_keeps_padding_and_casts_by_name(spark, tmp_path):
     # Made-up export for the test: columns out of order, padded text, a quoted
     # value with a line break and a number that does not parse.
