@@ -25,14 +25,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def months_since(last_held, cutoff: str, offset: int = 2) -> Column:
+def months_since(last_held, cutoff: str | Column, offset: int = 2) -> Column:
     """``floor((days from last_held to the cutoff + offset) / 30)``.
 
+    The cutoff is a ``YYYY-MM`` text or a date column.
+
     Day counts after the cutoff are negative and round down.  A missing
     ``last_held`` (never held) gives 0, so 0 means both "never held" and
     "held in the cutoff month".
     """
-    days = F.datediff(month_literal(cutoff), _col(last_held))
+    days = F.datediff(month_literal(cutoff) if isinstance(cutoff, str) else cutoff, _col(last_held))
     return F.coalesce(F.floor((days + F.lit(offset)) / F.lit(30)).cast("int"), F.lit(0))
 
 

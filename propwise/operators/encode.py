@@ -22,6 +22,23 @@ def one_hot_columns(value: Column, vocabulary: Sequence, prefix: str,
             for v, n in zip(vocabulary, names)]
 
 
+def learn_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct non-null value of each column, as text: ``category``, ``value``."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("category"), F.col(c).cast("string").alias("value")) for c in columns]))
+    return df.select(pairs.alias("pair")).select("pair.*").where("value is not null").distinct()
+
+
+def known_indicators(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> Column:
+    """Names (``category_value``, in code-point order) of a row's values that are in the vocabulary.
+
+    A null or unknown value has no name.  The vocabulary is looked up as one
+    value per query, so rows are neither shuffled nor repeated.
+    """
+    names = vocabulary.agg(F.collect_set(F.concat_ws("_", "category", "value"))).scalar()
+    own = F.array_compact(F.array(*[F.concat(F.lit(f"{c}_"), F.col(c).cast("string")) for c in columns]))
+    return F.sort_array(F.array_intersect(own, names))
+
+
 def interval_columns(value: Column, intervals: Sequence[tuple[float, float]],
                      prefix: str) -> list[Column]:
     """One 0/1 column per half-open interval ``[lo, hi)``, named ``prefix_lo_hi``.

@@ -65,6 +65,11 @@ def account_indicator_columns() -> list[str]:
     return [f"{prefix}_{v}" for _, prefix, values in ACCOUNT_FAMILIES for v in values]
 
 
+def indicator_columns() -> list[Column]:
+    """The account indicators of a cleaned record."""
+    return [c for col, prefix, values in ACCOUNT_FAMILIES for c in one_hot_columns(_family_value(col), values, prefix)]
+
+
 def account_features_of(cleaned: DataFrame, start: str, cutoff: str) -> DataFrame:
     """Per account (customer, open date; null dates one account per customer):
     indicators from its latest record in ``start <= month <= cutoff`` and the
@@ -77,12 +82,10 @@ def account_features_of(cleaned: DataFrame, start: str, cutoff: str) -> DataFram
     window = cleaned.where(F.col("month").between(month_literal(start), month_literal(cutoff)))
     sources = sorted({col for col, _, _ in ACCOUNT_FAMILIES} | {"channel", "region_name"})
     latest = latest_by(window, ACCOUNT_KEYS, ["month", "row_id"], sources)
-    indicators = [c for col, prefix, values in ACCOUNT_FAMILIES
-                  for c in one_hot_columns(_family_value(col), values, prefix)]
     history = window.where(F.col("month") < month_literal(cutoff))
     channel, region = (written(category_rate(history, c, rate_name=rate).select(c, rate), "category-rates")
                        for c, rate in (("channel", "channel_rate"), ("region_name", "region_rate")))
-    return (latest.select(*ACCOUNT_KEYS, *indicators, "channel", "region_name")
+    return (latest.select(*ACCOUNT_KEYS, *indicator_columns(), "channel", "region_name")
                   .join(channel, "channel", "left")
                   .join(region, "region_name", "left")
                   .select(*ACCOUNT_KEYS, *account_indicator_columns(), "channel_rate", "region_rate"))
@@ -195,20 +198,21 @@ class Preparation:
         self.version = version or input_version(spark, [table_path(data_dir, name) for name in PROPENSITY_INPUTS])
         self.store = StageStore(spark, root or f"{storage_root(spark)}/propwise/preparation", self.version)
 
-    def _stage(self, name: str, build, partition_by=(), **parameters) -> DataFrame:
+    def stage(self, name: str, build, partition_by=(), **parameters) -> DataFrame:
+        """A stored table of this run; ``build`` makes it where there is none yet."""
         return self.store.table(name, build, partition_by, source=self.data_dir, layout=self.LAYOUT, **parameters)
 
     def profile(self) -> DataFrame:
         """Cleaned profiles of both origins."""
-        stored = self._stage("profile", lambda: clean_profile_frame(self.spark, self.data_dir), ["origin", "month"])
+        stored = self.stage("profile", lambda: clean_profile_frame(self.spark, self.data_dir), ["origin", "month"])
         return stored.withColumn("month", F.col("month").cast("date")).select(*CLEAN_PROFILE_COLUMNS)
 
     def log(self) -> DataFrame:
         """Cleaned product logs of both origins."""
-        return self._stage("log", lambda: clean_log_frame(self.spark, self.data_dir), ["origin"])
+        return self.stage("log", lambda: clean_log_frame(self.spark, self.data_dir), ["origin"])
 
     def record_labels(self) -> DataFrame:
-        return self._stage("record_labels", lambda: labels_by_record(self.spark, self.data_dir))
+        return self.stage("record_labels", lambda: labels_by_record(self.spark, self.data_dir))
 
     def cleaned(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Profiles, logs and labels; the three are independent jobs and are written at the same time."""
@@ -218,7 +222,7 @@ class Preparation:
     def labels(self) -> DataFrame:
         """Label, customer and open date of every record of the label month."""
         month = self.dates.label_month
-        return self._stage("labels", lambda: labelled_cleaned(self.profile(), self.record_labels())
+        return self.stage("labels", lambda: labelled_cleaned(self.profile(), self.record_labels())
                            .where(F.col("month") == month_literal(month)).select("label", "cust_id", "open_date"), month=month)
 
     def _cutoff(self, set_name: str) -> str:
@@ -233,7 +237,7 @@ class Preparation:
         return train.unionByName(test.select(*train.columns))
 
     def _features(self, name: str, set_name: str, build) -> DataFrame:
-        return self._stage(name, build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff, at=self._cutoff(set_name))
+        return self.stage(name, build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff, at=self._cutoff(set_name))
 
     def account_features(self, set_name: str) -> DataFrame:
         return self._features("account_features", set_name, lambda: account_features_of(self._window(set_name), self.dates.start, self._cutoff(set_name)))
@@ -259,7 +263,7 @@ class Preparation:
             anchor = (sampled_anchor(self.spark, self._window("train"), self.dates.label_month) if set_name == "train" else
                       self.profile().where(F.col("origin") == "test").select("row_id", "cust_id", "open_date").dropDuplicates(["row_id"]))
             return attach_features(anchor, *parts, stored=True)
-        return self._stage("dataset", build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff,
+        return self.stage("dataset", build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff,
                            label_month=self.dates.label_month, at=self._cutoff(set_name),
                            resampling=[NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, N_FOLDS, FOLD_SEED])
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propwise.functions import month_date
 from propwise.operators.encode import one_hot_columns
-from propwise.plans.base import table
+from propwise.plans.base import labelled_profile, table
+from propwise.plans.sql import LABELLED, month
 from propwise.session import written
 
 # Device vocabulary of the impression indicators, fixed.
@@ -92,3 +94,37 @@ select i.impression_id, i.offer_code, r.offer_ctr
 from impressions i left join r using (offer_code)
 where i.shown_at >= timestamptz '2016-01-01 00:00:00+00'
 """
+
+
+def offer_purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: how many customer-months saw or clicked it, and what share of them was followed by a purchase.
+
+    A customer-month is bought when any of the customer's profile records of
+    that month is labelled 1, and left out when none has a label.  Impressions
+    are first reduced to one row per offer and customer-month, within each task
+    too, so repeats change nothing and a popular offer is added up in parts.
+    """
+    bought = (labelled_profile(spark, data_dir).groupBy("cust_id", month_date("month").alias("month"))
+              .agg(F.max("label").alias("bought")).where("bought is not null"))
+    seen = (table(spark, data_dir, "impressions").where("offer_code is not null")
+            .groupBy("offer_code", "cust_id", F.trunc("shown_at", "month").alias("month"))
+            .agg(F.max(F.coalesce(F.col("click") > 0, F.lit(False))).alias("click")))
+    yes = F.col("bought") == 1
+    counts = seen.join(written(bought, "customer-months"), ["cust_id", "month"]).groupBy("offer_code").agg(
+        F.count("*").alias("shown"), F.count_if(yes).alias("shown_purchases"),
+        F.count_if("click").alias("clicked"), F.count_if(F.col("click") & yes).alias("clicked_purchases"))
+    return counts.select("offer_code", "shown", "shown_purchases", (F.col("shown_purchases") / F.col("shown")).alias("shown_rate"),
+                         "clicked", "clicked_purchases", F.try_divide("clicked_purchases", "clicked").alias("clicked_rate"))
+
+
+OFFER_PURCHASE_CONVERSION_SQL = f"""
+with bought as (select cust_id, {month('month')} as month, max(label) as bought from {LABELLED} group by all having max(label) is not null),
+seen as (select distinct i.offer_code, i.cust_id, b.month, b.bought from impressions i join bought b
+           on b.cust_id = i.cust_id and b.month = date_trunc('month', i.shown_at) where i.offer_code is not null),
+clicked as (select distinct offer_code, cust_id, cast(date_trunc('month', shown_at) as date) as month from impressions where click > 0)
+select offer_code, count(*) as shown, count(*) filter (where bought = 1) as shown_purchases,
+       count(*) filter (where bought = 1) / count(*) as shown_rate,
+       count(c.cust_id) as clicked, count(c.cust_id) filter (where bought = 1) as clicked_purchases,
+       count(c.cust_id) filter (where bought = 1) / nullif(count(c.cust_id), 0) as clicked_rate
+from seen s left join clicked c using (offer_code, cust_id, month) group by offer_code
+"""

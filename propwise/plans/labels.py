@@ -3,14 +3,14 @@ snapshots, customer and category purchase rates, resampling and folds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propwise.functions import month_date, month_literal, open_date_key, strip_ws
 from propwise.operators.encode import category_rate
 from propwise.operators.sampling import negative_resample as negative_resample_op
 from propwise.operators.sampling import stratified_folds as stratified_folds_op
-from propwise.plans.base import DEFAULT_DATES, labelled_profile, labels_by_record, table
+from propwise.plans.base import DEFAULT_DATES, labelled_profile, labels_by_record, table, with_keys
 from propwise.plans.sql import LABELLED, LABELS, month, ws
 from propwise.session import written
 
@@ -240,3 +240,34 @@ def negative_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five class-balanced folds over the labelled label-month records."""
     return stratified_folds_op(label_snapshot(spark, data_dir), N_FOLDS, FOLD_SEED)
+
+
+def account_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account and month with a record: what its earlier labels say.
+
+    An account's records of one month count as one, labelled with their largest
+    label; null open dates are equal.  ``prior_labelled`` and ``prior_purchases``
+    count strictly earlier months, and ``months_since_purchase`` is the number of
+    calendar months since the latest purchase (null before the first).  Every
+    month has its own cutoff, so no label of that or a later month matters, and
+    all of them come from one pass over each account's months.
+    """
+    months = (with_keys(labelled_profile(spark, data_dir))
+              .groupBy("cust_id", F.col("open_key").alias("open_date"), F.col("month_d").alias("month"))
+              .agg(F.max("label").alias("label")))
+    earlier = Window.partitionBy("cust_id", "open_date").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    bought = F.max(F.when(F.col("label") == 1, F.col("month"))).over(earlier)
+    return months.select("cust_id", "open_date", "month", F.count("label").over(earlier).alias("prior_labelled"),
+                         F.count(F.when(F.col("label") == 1, 1)).over(earlier).alias("prior_purchases"),
+                         F.months_between("month", bought).cast("int").alias("months_since_purchase"))
+
+
+ACCOUNT_PURCHASE_HISTORY_SQL = f"""
+with months as (select cust_id, {ws('open_date')} as open_date, {month('month')} as month, max(label) as label
+                from {LABELLED} group by all)
+select m.cust_id, m.open_date, m.month, count(e.label) as prior_labelled, count(*) filter (where e.label = 1) as prior_purchases,
+       datediff('month', max(e.month) filter (where e.label = 1), m.month) as months_since_purchase
+from months m left join months e
+  on e.cust_id = m.cust_id and e.open_date is not distinct from m.open_date and e.month < m.month
+group by m.cust_id, m.open_date, m.month
+"""

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +111,19 @@ def fold_ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.ensemble(run.scoring).select("row_id", "cust_id", *[f"p_{i}" for i in range(N_FOLDS)], "score")
 
 
+def importance(models: list[FoldModel], names: list[str]) -> list[tuple[str, float, int]]:
+    """Each feature's mean share of the models' training improvement, and its rank (equal ones by name)."""
+    gains = np.array([m.feature_gains(len(names)) for m in models])
+    shares = (gains / np.maximum(gains.sum(1, keepdims=True), 1e-300)).mean(0).tolist()
+    ranked = sorted(zip(names, shares), key=lambda x: (-x[1], x[0]))
+    return [(name, share, rank) for rank, (name, share) in enumerate(ranked, start=1)]
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the fold models' improvement on their training rows each feature brings."""
+    return spark.createDataFrame(importance(trained(spark, data_dir).folds, feature_columns()), "feature string, importance double, rank int")
+
+
 def fold_report(run: TrainedRun) -> DataFrame:
     """Per-fold and mean held-out log loss of the out-of-fold predictions."""
     per_fold = log_loss(run.out_of_fold(), "label", "p", ["fold"])

@@ -38,6 +38,7 @@ CASES = [
     (labels.target_rate_encode, labels.TARGET_RATE_ENCODE_SQL),
     (labels.lookup_map, labels.LOOKUP_MAP_SQL),
     (labels.monthly_label_rate, labels.MONTHLY_LABEL_RATE_SQL),
+    (labels.account_purchase_history, labels.ACCOUNT_PURCHASE_HISTORY_SQL),
     (logs.union_common_columns, logs.UNION_COMMON_COLUMNS_SQL),
     (logs.ever_held, logs.EVER_HELD_SQL),
     (logs.last_active_month, logs.LAST_ACTIVE_MONTH_SQL),
@@ -56,6 +57,7 @@ CASES = [
     (campaign.outer_join_keys, campaign.OUTER_JOIN_KEYS_SQL),
     (impressions.click_counts, impressions.CLICK_COUNTS_SQL),
     (impressions.bin_count_ratios, impressions.BIN_COUNT_RATIOS_SQL),
+    (impressions.offer_purchase_conversion, impressions.OFFER_PURCHASE_CONVERSION_SQL),
     (impressions.one_hot, impressions.ONE_HOT_SQL),
     (impressions.offer_click_ratio_encode, impressions.OFFER_CLICK_RATIO_ENCODE_SQL),
 ]
