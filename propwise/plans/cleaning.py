@@ -1,5 +1,4 @@
-"""Joint cleaning of training and scoring inputs, the cleaned-table store and
-raw ingest.
+"""Joint cleaning of training and scoring inputs, and raw ingest.
 
 Training and scoring records are tagged by origin, cleaned together (so modes
 and clusters are learned from both, as the scoring month's own values matter
@@ -8,8 +7,6 @@ for its imputation) and split back by tag; every origin keeps its row count.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +15,7 @@ from propwise.functions import canonical_code, month_date, parse_decimal, strip_
 from propwise.operators.impute import fill_group_mode
 from propwise.operators.kmeans import fit_bands
 from propwise.plans.base import table
-from propwise.session import stable_folder, written
+from propwise.session import written
 from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, UNUSED_PROFILE_COLUMNS
 from propwise.sources.tables import read_csv_table, read_table, spread, table_path
 
@@ -126,67 +123,6 @@ def check_origin_counts(cleaned: DataFrame, expected: dict[str, int]) -> None:
             raise RowCountMismatch(f"origin {origin}: {got.get(origin, 0)} rows after cleaning, {n} before")
 
 
-def _input_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
-def store_partitioned(df: DataFrame, path: str, partition_cols) -> None:
-    """Write a table partitioned by the given columns, replacing any earlier copy."""
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-
-
-def clean_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both profiles, store them by origin and month, check each origin
-    kept its record count, and return the stored rows."""
-    train, test = table(spark, data_dir, "acct_profile"), table(spark, data_dir, "score_profile")
-    path = stable_folder(spark, "clean_profile", _input_key(data_dir))
-    store_partitioned(clean_profiles(train, test), path, ["origin", "month"])
-    stored = spark.read.parquet(path).select(*CLEAN_PROFILE_COLUMNS)
-    check_origin_counts(stored, {"train": train.count(), "test": test.count()})
-    return stored
-
-
-def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean both logs, store them by origin and month, check row counts, and
-    return the stored rows."""
-    train, test = table(spark, data_dir, "product_log"), table(spark, data_dir, "score_log")
-    path = stable_folder(spark, "clean_log", _input_key(data_dir))
-    store_partitioned(clean_logs(train, test), path, ["origin", "month"])
-    stored = spark.read.parquet(path).select(
-        "origin", "cust_id", "month", *PRODUCT_FLAGS, "loaded_at")
-    check_origin_counts(stored, {"train": train.count(), "test": test.count()})
-    return stored
-
-
-def split_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per origin after joint cleaning: records recovered and distinct record numbers."""
-    cleaned = clean_profile_frame(spark, data_dir)
-    return cleaned.groupBy("origin").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.count_distinct("row_id").alias("distinct_ids"))
-
-
-SPLIT_BY_ORIGIN_SQL = """
-select 'train' as origin, count(*) as rows, count(distinct row_id) as distinct_ids from acct_profile
-union all
-select 'test', count(*), count(distinct row_id) from score_profile
-"""
-
-
-def cleaned_table_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Store the cleaned profile partitioned by month and read it back.
-
-    A rerun overwrites the table; a read filtered on ``month`` prunes to that
-    month's folder.
-    """
-    path = path or stable_folder(spark, "cleaned_table_store", _input_key(data_dir))
-    store_partitioned(clean_profile_frame(spark, data_dir), path, ["month"])
-    return read_cleaned_store(spark, path)
-
-
-def read_cleaned_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_PROFILE_COLUMNS)
-
-
 def raw_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count of each of the job's five inputs, read with declared schemas.
 

@@ -9,10 +9,6 @@ functions, so they share one feature layout.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +16,10 @@ from propwise.functions import category_token, month_literal, months_since, rece
 from propwise.operators.encode import category_rate, one_hot_columns
 from propwise.operators.latest import latest_by
 from propwise.operators.sampling import negative_resample, stratified_folds
-from propwise.plans.base import DEFAULT_DATES, RunDates, labelled_profile, labels_by_record
-from propwise.plans.cleaning import CLEAN_PROFILE_COLUMNS, clean_log_frame, clean_profile_frame
 from propwise.plans.labels import (FOLD_SEED, N_FOLDS, NEGATIVES_PER_POSITIVE, RESAMPLE_SEED,
                                    customer_features_of)
-from propwise.session import storage_root, written
-from propwise.sources.schemas import FEATURE_PRODUCTS, PROPENSITY_INPUTS
-from propwise.sources.stages import StageStore, input_version
-from propwise.sources.tables import table_path
+from propwise.session import written
+from propwise.sources.schemas import FEATURE_PRODUCTS
 
 # Indicator families of the account features: (cleaned column, prefix, values).
 # Values are compared lower-cased with '-' read as '_'.
@@ -121,9 +113,9 @@ def feature_columns() -> list[str]:
 
 
 def attach_features(anchor: DataFrame, account: DataFrame, customer: DataFrame,
-                    product: DataFrame, stored: bool = False) -> DataFrame:
-    """Left-join account, customer and product features to anchor rows and
-    fill missing values with 0.  Null open dates match each other.
+                    product: DataFrame, stored: bool = False, fill: bool = True) -> DataFrame:
+    """Left-join account, customer and product features to anchor rows and,
+    with ``fill``, set missing values to 0.  Null open dates match each other.
 
     The features are written before the joins, and customer and product
     features form one table, so that each join reads two plain inputs and a
@@ -139,7 +131,7 @@ def attach_features(anchor: DataFrame, account: DataFrame, customer: DataFrame,
                     .join(by_customer, "cust_id", "left"))
     feats = feature_columns()
     keep = [c for c in anchor.columns if c not in feats]
-    return joined.select(*keep, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in feats])
+    return joined.select(*keep, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if fill else F.col(c) for c in feats])
 
 
 def between(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -178,169 +170,6 @@ def training_table(spark: SparkSession, cleaned: DataFrame, log: DataFrame, labe
                            product_features_of(train_log_of(log, start, cutoff), cutoff))
 
 
-class Preparation:
-    """The stored tables of one propensity run, each computed once.
-
-    Set ``train`` has the label month's resampled records with features at the
-    training cutoff.  Set ``test`` has every distinct scoring record with
-    features at the scoring month: scoring records are appended to the training
-    window, so each account's latest record is its scoring record, while rates
-    count labelled history before the scoring month only.
-
-    Tables are found again by later runs with the same dates, data folder and
-    ``version``, which follows from the input files unless the caller names one.
-    """
-
-    LAYOUT = 1  # raise it when a stage's code gives other tables
-
-    def __init__(self, spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES, version: str | None = None, root: str | None = None):
-        self.spark, self.data_dir, self.dates = spark, data_dir.rstrip("/"), dates
-        self.version = version or input_version(spark, [table_path(data_dir, name) for name in PROPENSITY_INPUTS])
-        self.store = StageStore(spark, root or f"{storage_root(spark)}/propwise/preparation", self.version)
-
-    def stage(self, name: str, build, partition_by=(), **parameters) -> DataFrame:
-        """A stored table of this run; ``build`` makes it where there is none yet."""
-        return self.store.table(name, build, partition_by, source=self.data_dir, layout=self.LAYOUT, **parameters)
-
-    def profile(self) -> DataFrame:
-        """Cleaned profiles of both origins."""
-        stored = self.stage("profile", lambda: clean_profile_frame(self.spark, self.data_dir), ["origin", "month"])
-        return stored.withColumn("month", F.col("month").cast("date")).select(*CLEAN_PROFILE_COLUMNS)
-
-    def log(self) -> DataFrame:
-        """Cleaned product logs of both origins."""
-        return self.stage("log", lambda: clean_log_frame(self.spark, self.data_dir), ["origin"])
-
-    def record_labels(self) -> DataFrame:
-        return self.stage("record_labels", lambda: labels_by_record(self.spark, self.data_dir))
-
-    def cleaned(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Profiles, logs and labels; the three are independent jobs and are written at the same time."""
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            return tuple(job.result() for job in [pool.submit(f) for f in (self.profile, self.log, self.record_labels)])
-
-    def labels(self) -> DataFrame:
-        """Label, customer and open date of every record of the label month."""
-        month = self.dates.label_month
-        return self.stage("labels", lambda: labelled_cleaned(self.profile(), self.record_labels())
-                           .where(F.col("month") == month_literal(month)).select("label", "cust_id", "open_date"), month=month)
-
-    def _cutoff(self, set_name: str) -> str:
-        return self.dates.cutoff if set_name == "train" else self.dates.score_month
-
-    def _window(self, set_name: str) -> DataFrame:
-        """The records whose history the set's features are made of, with labels."""
-        train = between(labelled_cleaned(self.profile(), self.record_labels()), self.dates.start, self.dates.cutoff)
-        if set_name == "train":
-            return train
-        test = self.profile().where(F.col("origin") == "test").withColumn("label", F.lit(None).cast("int"))
-        return train.unionByName(test.select(*train.columns))
-
-    def _features(self, name: str, set_name: str, build) -> DataFrame:
-        return self.stage(name, build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff, at=self._cutoff(set_name))
-
-    def account_features(self, set_name: str) -> DataFrame:
-        return self._features("account_features", set_name, lambda: account_features_of(self._window(set_name), self.dates.start, self._cutoff(set_name)))
-
-    def customer_features(self, set_name: str) -> DataFrame:
-        return self._features("customer_features", set_name, lambda: customer_features_of(
-            self._window(set_name), self.dates.start, self._cutoff(set_name), month=F.col("month")))
-
-    def product_features(self, set_name: str) -> DataFrame:
-        def build() -> DataFrame:
-            log = train_log_of(self.log(), self.dates.start, self.dates.cutoff)
-            if set_name == "test":
-                log = log.unionByName(self.log().where(F.col("origin") == "test"))
-            return product_features_of(log, self._cutoff(set_name))
-        return self._features("product_features", set_name, build)
-
-    def dataset(self, set_name: str) -> DataFrame:
-        """The rows to train on, with their ``fold``, or to score, with all features."""
-        def build() -> DataFrame:
-            self.cleaned()
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                parts = list(pool.map(lambda stage: stage(set_name), (self.account_features, self.customer_features, self.product_features)))
-            anchor = (sampled_anchor(self.spark, self._window("train"), self.dates.label_month) if set_name == "train" else
-                      self.profile().where(F.col("origin") == "test").select("row_id", "cust_id", "open_date").dropDuplicates(["row_id"]))
-            return attach_features(anchor, *parts, stored=True)
-        return self.stage("dataset", build, set=set_name, start=self.dates.start, cutoff=self.dates.cutoff,
-                           label_month=self.dates.label_month, at=self._cutoff(set_name),
-                           resampling=[NEGATIVES_PER_POSITIVE, RESAMPLE_SEED, N_FOLDS, FOLD_SEED])
-
-
 def labelled_cleaned(cleaned: DataFrame, labels: DataFrame) -> DataFrame:
     """Cleaned training records with their label."""
     return cleaned.where(F.col("origin") == "train").join(labels, "row_id", "left")
-
-
-def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cleaned profile, cleaned log and labels of one data folder, from the stored tables."""
-    return Preparation(spark, data_dir).cleaned()
-
-
-def preparation_snapshots(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES,
-                          version: str | None = None, root: str | None = None) -> DataFrame:
-    """Store the table of every stage of a run, and count the rows read back per stage and set."""
-    run = Preparation(spark, data_dir, dates, version, root)
-    profile, log, _ = run.cleaned()
-    tables = [(name, part, table.where(F.col("origin") == part)) for name, table in (("profile", profile), ("log", log)) for part in ("train", "test")]
-    tables.append(("labels", "train", run.labels()))
-    for part in ("train", "test"):
-        dataset = run.dataset(part)
-        tables += [(name, part, getattr(run, name)(part)) for name in ("account_features", "customer_features", "product_features")]
-        tables.append(("dataset", part, dataset))
-    counts = [t.agg(F.lit(stage).alias("stage"), F.lit(part).alias("set_name"), F.count("*").alias("rows")) for stage, part, t in tables]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def training_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Resampled label-month records with their features (``row_id`` kept)."""
-    return Preparation(spark, data_dir, dates).dataset("train").drop("fold")
-
-
-def scoring_set(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Scoring records with their features at the scoring month."""
-    return Preparation(spark, data_dir, dates).dataset("test")
-
-
-def account_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Per account at the training cutoff: indicators and category purchase rates."""
-    return Preparation(spark, data_dir, dates).account_features("train")
-
-
-def assemble(df: DataFrame, features: list[str] | None = None, out: str = "features") -> DataFrame:
-    """Add a vector column of the features in the fixed order."""
-    features = features or feature_columns()
-    cast = df.select("*", *[F.col(c).cast("double").alias(f"_x_{c}") for c in features])
-    return VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol=out,
-                           handleInvalid="keep").transform(cast).drop(*[f"_x_{c}" for c in features])
-
-
-def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows as one numeric feature array in the fixed order, with the names."""
-    features = feature_columns()
-    vec = assemble(training_set(spark, data_dir), features)
-    return vec.select("label", "cust_id", "open_date", vector_to_array("features").alias("features"),
-                      F.array(*[F.lit(c) for c in features]).alias("feature_names"))
-
-
-def product_features(spark: SparkSession, data_dir: str, dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Per customer at the training cutoff: ever-held flags and recency classes."""
-    return Preparation(spark, data_dir, dates).product_features("train")
-
-
-def combine_feature_blocks(spark: SparkSession, data_dir: str,
-                           dates: RunDates = DEFAULT_DATES) -> DataFrame:
-    """Per customer at the training cutoff: the customer block (new flag and
-    purchase rate) beside the product block (ever-held flags and recency
-    classes), for customers present in both blocks.
-
-    Both blocks are keyed by ``cust_id`` and already one row per customer, so
-    the inner join is a single sort-merge (or broadcast, if one side is small
-    enough for the planner's own size check) with no fan-out.
-    """
-    customer = customer_features_of(labelled_profile(spark, data_dir), dates.start, dates.cutoff)
-    return customer.join(product_features(spark, data_dir, dates), "cust_id", "inner")

@@ -9,7 +9,6 @@ the 1:6 negative resampling.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -21,18 +20,18 @@ from pyspark.sql import functions as F
 from propwise.functions import add_months_text, month_literal
 from propwise.operators.boosting import BoostParams, FoldModel, fit_folds, probability
 from propwise.operators.metrics import log_loss, roc_auc
+from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record, table
 from propwise.plans.cleaning import clean_tagged_logs, fill_profiles, parse_profiles
-from propwise.plans.features import (Preparation, account_features_of, attach_features, between, feature_columns,
+from propwise.plans.features import (account_features_of, attach_features, between, feature_columns,
                                      labelled_cleaned, product_features_of, train_log_of, training_table)
-from propwise.plans.labels import N_FOLDS, customer_features_of
+from propwise.plans.labels import FOLD_SEED, N_FOLDS, RESAMPLE_SEED, customer_features_of
+from propwise.plans.preparation import Preparation
 from propwise.session import run_folder, written
 from propwise.sources.schemas import UNUSED_PROFILE_COLUMNS
 from propwise.sources.sinks import read_scores_csv, write_scores_csv
 from propwise.sources.tables import spread
 
-log = logging.getLogger(__name__)
-
 DEFAULT_PARAMS = BoostParams()
 
 
@@ -135,14 +134,14 @@ def fold_report(run: TrainedRun) -> DataFrame:
 def propensity_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """End to end: each scoring customer's highest account purchase score.
 
-    Logs the per-fold and mean held-out log loss, writes ``cust_id, score`` as
-    headerless CSV and returns the rows read back from it.
+    Writes ``cust_id, score`` as headerless CSV and returns the rows read back
+    from it.  The per-fold and mean held-out log loss are written beside it, as
+    a small headered CSV table in the folder ``<out_dir>-log-loss``.
     """
     run = trained(spark, data_dir, scoring=True)
-    for r in fold_report(run).collect():
-        log.info("held-out log loss %s: %s", "mean" if r["fold"] is None else f"fold {r['fold']}", r["log_loss"])
     scores = run.ensemble(run.scoring).groupBy("cust_id").agg(F.max("score").alias("score"))
     path = out_dir or run_folder(spark, "propensity_scores")
+    fold_report(run).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{path}-log-loss")
     write_scores_csv(scores, path)
     return read_scores_csv(spark, path)
 
@@ -203,3 +202,41 @@ def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BAC
 
     rows = written(reduce(DataFrame.unionByName, map(scored, months, evaluations)), "backtest-scores")
     return roc_auc(rows, "label", "score", ["label_month"]).select("label_month", "positives", "negatives", "auc")
+
+
+def training_options_comparison(spark: SparkSession, data_dir: str, ratios: tuple[int, ...] = (6, 8),
+                                dates: RunDates = DEFAULT_DATES, params: BoostParams = DEFAULT_PARAMS) -> DataFrame:
+    """Compare numbers of negatives per positive and ways to fill missing features.
+
+    Features are joined once, to every labelled record of the label month; an
+    option draws records and fills their missing features with 0 or with their
+    mean over the drawn rows.  All options' fold models train in one job, and
+    each scores the records of the fold it did not see.
+    """
+    run = Preparation(spark, data_dir, dates)
+    run.cleaned()
+    window = between(labelled_cleaned(run.profile(), run.record_labels()), dates.start, dates.cutoff)
+    snap = written(window.where(F.col("month") == month_literal(dates.label_month)).select("row_id", "label", "cust_id", "open_date"), "label-month")
+    folds = stratified_folds(snap, N_FOLDS, FOLD_SEED)
+    anchor = folds.join(snap.drop("label").dropDuplicates(["row_id"]), "row_id")
+    wide = written(attach_features(anchor, *(f("train") for f in (run.account_features, run.customer_features, run.product_features)),
+                                   stored=True, fill=False), "label-month-features")
+    trains, held = [], []
+    for ratio in ratios:
+        drawn = written(negative_resample(spark, snap, ratio, RESAMPLE_SEED).select("row_id").join(wide, "row_id"), "drawn")
+        means = drawn.agg(*[F.avg(c).alias(c) for c in feature_columns()]).first().asDict()
+        for fill in ("zero", "mean"):
+            value = {c: means[c] or 0.0 if fill == "mean" else 0.0 for c in feature_columns()}
+            filled = lambda df: with_features(df.select(*[c for c in df.columns if c not in value], *[
+                F.coalesce(F.col(c).cast("double"), F.lit(value[c])).alias(c) for c in value])).withColumn("option", F.lit(f"{ratio} {fill}"))
+            trains.append(filled(drawn))
+            held.append(filled(wide))
+    training = written(reduce(DataFrame.unionByName, trains), "option-rows")
+    models = fit_folds(training, params, N_FOLDS, "option")
+    everything = written(reduce(DataFrame.unionByName, held), "option-records")
+    scores = written(reduce(DataFrame.unionByName, [
+        probability(m, everything.where((F.col("option") == m.group) & (F.col("fold") == m.fold)), "p").select("option", "label", "p") for m in models]), "option-scores")
+    sizes = training.groupBy("option").agg(F.count("*").alias("training_rows"))
+    part = F.split("option", " ")
+    return (roc_auc(scores, "label", "p", ["option"]).join(sizes, "option")
+            .select(part[0].cast("int").alias("negatives_per_positive"), part[1].alias("fill"), "training_rows", "positives", "negatives", "auc"))

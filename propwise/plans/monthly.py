@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propwise.functions import months_since, recency_bucket
 from propwise.operators.encode import known_indicators, learn_vocabulary, one_hot_columns
 from propwise.operators.latest import latest_by
-from propwise.plans.features import (ACCOUNT_FAMILIES, ACCOUNT_KEYS, RECENCY_CLASSES, Preparation, feature_columns,
+from propwise.plans.features import (ACCOUNT_FAMILIES, ACCOUNT_KEYS, RECENCY_CLASSES, feature_columns,
                                      indicator_columns)
+from propwise.plans.preparation import Preparation
 from propwise.session import written
 from propwise.sources.schemas import FEATURE_PRODUCTS
 
@@ -72,20 +75,27 @@ def monthly_features(profile: DataFrame, log: DataFrame, labels: DataFrame, star
     return features.select("month", "observations", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in feature_columns()])
 
 
-def drift(features: DataFrame) -> DataFrame:
-    """Mean and share of non-zero values of every feature per month, in one aggregate."""
-    n, names = F.col("observations"), feature_columns()
-    sums = features.groupBy("month").agg(F.sum(n).alias("records"), *[
-        F.struct(F.sum(F.col(c) * n).alias("total"), F.sum(F.when(F.col(c) != 0, n).otherwise(0)).alias("nonzero")).alias(c) for c in names])
-    share: Column = lambda part: F.col(part) / F.col("records")
-    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c)["total"].cast("double").alias("total"), F.col(c)["nonzero"].alias("nonzero")) for c in names]))
-    return (sums.select(F.date_format("month", "yyyy-MM").alias("month"), "records", each.alias("f")).select("month", "records", "f.*")
-            .select("month", "feature", "records", share("total").alias("mean"), share("nonzero").alias("nonzero_share")))
+def drift(features: DataFrame, at_once: int = 30) -> DataFrame:
+    """Mean and share of non-zero values of every feature per month.
+
+    ``at_once`` features are added up together: each aggregate reads only their
+    columns and stays small enough to be compiled.
+    """
+    def part(names: list[str]) -> DataFrame:
+        n = F.col("observations")
+        sums = features.groupBy("month").agg(F.sum(n).alias("records"), *[F.sum(F.col(c) * n).cast("double").alias(c) for c in names],
+                                             *[F.sum(F.when(F.col(c) != 0, n).otherwise(0)).alias(f"{c}_nonzero") for c in names])
+        each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), (F.col(c) / F.col("records")).alias("mean"),
+                                            (F.col(f"{c}_nonzero") / F.col("records")).alias("nonzero_share")) for c in names]))
+        return sums.select(F.date_format("month", "yyyy-MM").alias("month"), "records", each.alias("f")).select("month", "f.feature", "records", "f.mean", "f.nonzero_share")
+
+    names = feature_columns()
+    return reduce(DataFrame.unionByName, [part(names[i:i + at_once]) for i in range(0, len(names), at_once)])
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature and profile month, its mean and share of non-zero values, with that month as cutoff."""
-    return drift(monthly_features(*Preparation(spark, data_dir).cleaned()))
+    return drift(written(monthly_features(*Preparation(spark, data_dir).cleaned()), "monthly-features"))
 
 
 def learned_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

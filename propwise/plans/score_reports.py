@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from propwise.operators.metrics import quantile_bucket
 from propwise.operators.ranking import sums_before
-from propwise.plans.features import Preparation
 from propwise.plans.labels import NEGATIVES_PER_POSITIVE, label_snapshot
 from propwise.plans.modeling import out_of_fold_predictions, propensity_scores
+from propwise.plans.preparation import Preparation
 
 RANK_BUCKETS = 1024
 

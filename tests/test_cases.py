@@ -3,7 +3,6 @@ DataFrames built in the test (including nulls, ties and odd spellings)."""
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pytest

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from propwise.plans import campaign, cleaning, features, labels, logs, profile, upserts
+from propwise.plans import campaign, cleaning, features, labels, logs, preparation, profile, upserts
 from propwise.sources.tables import SchemaMismatch, read_table
 
 
@@ -107,7 +107,7 @@ def test_top_k_keeps_best_scores(spark, sf001):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_clean_profile_keeps_counts_and_fills(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    cleaned = cleaning.clean_profile(spark, data_dir)
+    cleaned = preparation.clean_profile(spark, data_dir)
     counts = {r.origin: r["count"] for r in cleaned.groupBy("origin").count().collect()}
     assert counts == {"train": read_table(spark, data_dir, "acct_profile").count(),
                       "test": read_table(spark, data_dir, "score_profile").count()}
@@ -123,7 +123,7 @@ def test_clean_profile_keeps_counts_and_fills(spark, request, which):
 
 
 def test_clean_log_defaults(spark, sf001):
-    log = cleaning.clean_log(spark, sf001)
+    log = preparation.clean_log(spark, sf001)
     assert log.where("origin = 'test' and month is null").count() == 0
     assert log.select(*[F.count_if(F.col(c).isNull()) for c in ("has_current", "has_home")]).first() == (0, 0)
     assert log.where("origin = 'test'").count() == read_table(spark, sf001, "score_log").count()
@@ -131,8 +131,8 @@ def test_clean_log_defaults(spark, sf001):
 
 def test_cleaned_store_overwrites_and_prunes(spark, sf001, tmp_path):
     path = str(tmp_path / "store")
-    first = cleaning.cleaned_table_store(spark, sf001, path).count()
-    second = cleaning.cleaned_table_store(spark, sf001, path)
+    first = preparation.cleaned_table_store(spark, sf001, path).count()
+    second = preparation.cleaned_table_store(spark, sf001, path)
     assert second.count() == first
     one_month = second.where(F.col("month") == F.lit("2016-03-01").cast("date"))
     plan = one_month._jdf.queryExecution().executedPlan().toString()
@@ -151,18 +151,18 @@ def test_raw_ingest_refuses_mistyped_column(spark, sf001, tmp_path):
 
 def test_feature_snapshot_reuse_and_recompute(spark, sf001, tmp_path):
     root = str(tmp_path / "snap")
-    first = upserts.feature_snapshot_reuse(spark, sf001, "v1", root=root)
+    first = preparation.feature_snapshot_reuse(spark, sf001, "v1", root=root)
     n = first.count()
-    folder = next(p for p in os.listdir(root))
-    marker = os.path.join(root, folder, "_SUCCESS")
+    folder = os.path.join(root, "account_features")
+    marker = os.path.join(folder, *os.listdir(folder), "CURRENT")
     stamp = os.path.getmtime(marker)
-    again = upserts.feature_snapshot_reuse(spark, sf001, "v1", root=root)
+    again = preparation.feature_snapshot_reuse(spark, sf001, "v1", root=root)
     assert again.count() == n and os.path.getmtime(marker) == stamp
     os.remove(marker)  # the marker this test's own write left: simulates a stopped write
-    redone = upserts.feature_snapshot_reuse(spark, sf001, "v1", root=root)
+    redone = preparation.feature_snapshot_reuse(spark, sf001, "v1", root=root)
     assert redone.count() == n and os.path.exists(marker)
-    upserts.feature_snapshot_reuse(spark, sf001, "v2", root=root)
-    assert len(os.listdir(root)) == 2
+    preparation.feature_snapshot_reuse(spark, sf001, "v2", root=root)
+    assert len(os.listdir(folder)) == 2
 
 
 def test_upsert_rerun_is_idempotent(spark, sf001, tmp_path):
@@ -176,8 +176,8 @@ def test_upsert_rerun_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_training_and_scoring_share_features(spark, sf001):
-    train = features.training_set(spark, sf001)
-    score = features.scoring_set(spark, sf001)
+    train = preparation.training_set(spark, sf001)
+    score = preparation.scoring_set(spark, sf001)
     feats = features.feature_columns()
     assert [c for c in train.columns if c in feats] == feats
     assert [c for c in score.columns if c in feats] == feats
@@ -186,7 +186,7 @@ def test_training_and_scoring_share_features(spark, sf001):
 
 
 def test_features_ignore_labels_at_and_after_cutoff(spark, sf001):
-    cleaned, log, lab = features.inputs(spark, sf001)
+    cleaned, log, lab = preparation.inputs(spark, sf001)
     account = features.account_features_of(features.labelled_cleaned(cleaned, lab), "2015-01", "2016-03")
     late = cleaned.where(F.col("month") >= F.lit("2016-03-01").cast("date")).select("row_id")
     flipped = lab.join(late.withColumn("_late", F.lit(1)), "row_id", "left").select(
@@ -196,7 +196,7 @@ def test_features_ignore_labels_at_and_after_cutoff(spark, sf001):
 
 
 def test_no_python_udfs_in_plans(spark, sf001):
-    for df in (features.training_set(spark, sf001), profile.latest_per_account(spark, sf001),
+    for df in (preparation.training_set(spark, sf001), profile.latest_per_account(spark, sf001),
                labels.purchase_rate(spark, sf001), campaign.roc_auc(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -209,9 +209,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 
 
 def test_feature_blocks_side_by_side(spark, sf001):
-    both = features.combine_feature_blocks(spark, sf001)
+    both = preparation.combine_feature_blocks(spark, sf001)
     cust = labels.customer_features(spark, sf001)
-    prod = features.product_features(spark, sf001)
+    prod = preparation.product_features(spark, sf001)
     assert both.columns == ["cust_id", "is_new", "purchase_rate"] + prod.columns[1:]
     shared = cust.select("cust_id").intersect(prod.select("cust_id")).count()
     assert both.count() == shared == both.select("cust_id").distinct().count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from propwise.plans import features, labels, monthly
+from propwise.plans import features, labels, monthly, preparation
 from propwise.plans.base import RunDates
 from propwise.sources.stages import StageStore, input_version
 from propwise.sources.tables import read_table
@@ -49,7 +49,7 @@ def test_input_version(spark, tmp_path):
 
 
 def test_snapshots(spark, sf0001, tmp_path, monkeypatch):
-    run = lambda **more: {(r.stage, r.set_name): r.rows for r in features.preparation_snapshots(spark, sf0001, root=str(tmp_path), **more).collect()}
+    run = lambda **more: {(r.stage, r.set_name): r.rows for r in preparation.preparation_snapshots(spark, sf0001, root=str(tmp_path), **more).collect()}
     first = run()
     assert len(first) == 13
     assert first["labels", "train"] == labels.label_snapshot(spark, sf0001).count()
@@ -57,7 +57,7 @@ def test_snapshots(spark, sf0001, tmp_path, monkeypatch):
     assert first["dataset", "test"] == read_table(spark, sf0001, "score_profile").select("row_id").distinct().count()
     assert first["customer_features", "train"] == read_table(spark, sf0001, "acct_profile").select("cust_id").distinct().count()
     for name in ("clean_profile_frame", "clean_log_frame", "labels_by_record", "account_features_of", "attach_features"):
-        monkeypatch.setattr(features, name, lambda *a, **k: never())
+        monkeypatch.setattr(preparation, name, lambda *a, **k: never())
     assert run() == first
     for changed in ({"version": "other"}, {"dates": RunDates(cutoff="2016-02", label_month="2016-02")}):
         with pytest.raises(AssertionError, match="computed again"):
@@ -66,7 +66,7 @@ def test_snapshots(spark, sf0001, tmp_path, monkeypatch):
 
 def test_monthly_features_equal_a_rebuild(spark, sf0001):
     """Every month's figures against features made for that cutoff alone; later records change nothing."""
-    profile, log, lab = features.inputs(spark, sf0001)
+    profile, log, lab = preparation.inputs(spark, sf0001)
     all_months = monthly.feature_drift_by_month(spark, sf0001)
     got = {(r.month, r.feature): (r.records, r["mean"], r.nonzero_share) for r in all_months.collect()}
     assert len(got) == 16 * 114
@@ -91,7 +91,7 @@ def test_monthly_features_equal_a_rebuild(spark, sf0001):
 
 def test_learned_indicators(spark, sf0001):
     rows = monthly.learned_indicators(spark, sf0001).collect()
-    profile = features.Preparation(spark, sf0001).profile()
+    profile = preparation.Preparation(spark, sf0001).profile()
     latest = {}
     for r in sorted(profile.where("origin = 'train'").collect(), key=lambda r: (r.month, r.row_id)):
         latest[r.cust_id, r.open_date] = r
