@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propwise.functions import strip_ws, open_date_key
+from propwise.functions import month_date, open_date_key, strip_ws
 from propwise.operators.metrics import log_loss, roc_auc as roc_auc_op
-from propwise.plans.base import table
+from propwise.plans.base import labelled_profile, table, with_keys
+from propwise.plans.preparation import Preparation
 from propwise.plans.sql import ws
 from propwise.sources.sinks import write_scores_csv, read_scores_csv
-from propwise.session import run_folder
+from propwise.session import run_folder, written
 
 TOP_K = 50_000
 
@@ -187,3 +188,31 @@ select coalesce(p.cust_id, c.cust_id) as cust_id,
 from p full outer join c
   on p.cust_id = c.cust_id and p.open_date is not distinct from c.open_date and p.month = c.month
 """
+
+
+def uplift(accounts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Purchase rates of targeted and untargeted account-months per campaign month and segment.
+
+    ``accounts`` has one row per account-month (``cust_id``, ``open_key``,
+    ``month``, ``segment``, ``bought``), ``campaigns`` the targeted ones, repeats
+    allowed.  Months without a campaign are left out.
+    """
+    hit = campaigns.distinct().select(F.col("cust_id").alias("_cust"), F.col("open_key").alias("_open"), F.col("month").alias("_month"))
+    months = campaigns.select("month").distinct()
+    marked = (accounts.join(months, "month", "left_semi")
+              .join(hit, (F.col("cust_id") == F.col("_cust")) & F.col("open_key").eqNullSafe(F.col("_open")) & (F.col("month") == F.col("_month")), "left"))
+    targeted = F.col("_cust").isNotNull()
+    rate = lambda who: F.avg(F.when(who, F.col("bought")))
+    return (marked.groupBy(F.date_format("month", "yyyy-MM").alias("campaign_month"), "segment")
+            .agg(F.count_if(targeted).alias("targeted"), rate(targeted).alias("targeted_rate"),
+                 F.count_if(~targeted).alias("untargeted"), rate(~targeted).alias("untargeted_rate"))
+            .withColumn("uplift", F.col("targeted_rate") - F.col("untargeted_rate")))
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether accounts that a campaign targeted buy more often in the following month than others."""
+    last = (with_keys(labelled_profile(spark, data_dir)).groupBy("cust_id", "open_key", F.col("month_d").alias("month"))
+            .agg(F.max("label").alias("bought"), F.max("row_id").alias("row_id")).where("bought is not null"))
+    segments = Preparation(spark, data_dir).profile().where("origin = 'train'").groupBy("row_id").agg(F.max("segment").alias("segment"))
+    campaigns = table(spark, data_dir, "campaign_scores").select("cust_id", open_date_key("open_date").alias("open_key"), month_date("campaign_month").alias("month"))
+    return uplift(last.join(segments, "row_id", "left"), written(campaigns, "campaigns"))

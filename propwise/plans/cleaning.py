@@ -7,7 +7,9 @@ for its imputation) and split back by tag; every origin keeps its row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +17,9 @@ from propwise.functions import canonical_code, month_date, parse_decimal, strip_
 from propwise.operators.impute import fill_group_mode
 from propwise.operators.kmeans import fit_bands
 from propwise.plans.base import table
+from propwise.plans.sql import ws
 from propwise.session import written
-from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, UNUSED_PROFILE_COLUMNS
+from propwise.sources.schemas import PRODUCT_FLAGS, PROPENSITY_INPUTS, TABLES, UNUSED_PROFILE_COLUMNS
 from propwise.sources.tables import read_csv_table, read_table, spread, table_path
 
 # Number of k-means bands for age and tenure.
@@ -152,3 +155,46 @@ def ingest_csv_landing(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
 
 RAW_FILE_INGEST_SQL = " union all ".join(
     f"select '{t}' as \"table\", count(*) as rows from {t}" for t in PROPENSITY_INPUTS)
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """Per column of a table: missing values, distinct ones and the most frequent one (the smallest of equals).
+
+    Every column's values are counted together, within each task first, so a
+    very frequent value is one row per task when it is shuffled.
+    """
+    def value(field: T.StructField) -> Column:
+        column, number = F.col(field.name), F.lit(None).cast("long")
+        if isinstance(field.dataType, T.StringType):
+            text = strip_ws(column)
+        elif isinstance(field.dataType, T.TimestampType):
+            text = F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        else:
+            text, number = column.cast("string"), column.cast("long")
+        return F.struct(F.lit(field.name).alias("column"), F.when(~text.isin("", "NA"), text).alias("text"), number.alias("number"))
+
+    counts = (df.select(F.explode(F.array(*map(value, df.schema.fields))).alias("v")).groupBy("v.column", "v.text", "v.number")
+              .agg(F.count("*").alias("n")))
+    there = F.col("text").isNotNull()
+    best = F.min(F.when(there, F.struct((-F.col("n")).alias("n"), "number", "text")))
+    return (counts.groupBy("column").agg(F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~there, F.col("n"))), F.lit(0)).alias("missing"),
+                                         F.count_if(there).alias("distinct_values"), best.alias("top"))
+            .select(F.lit(name).alias("table"), "column", "rows", "missing", "distinct_values", F.col("top.text").alias("top_value"),
+                    F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count")))
+
+
+def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much is missing and how varied the rest is, for every column of the five inputs."""
+    return reduce(DataFrame.unionByName, [column_profile(read_table(spark, data_dir, name), name) for name in PROPENSITY_INPUTS])
+
+
+def _column_profile_sql(name: str, field: T.StructField) -> str:
+    text = isinstance(field.dataType, T.StringType)
+    value = f"nullif(nullif({ws(field.name)}, ''), 'NA')" if text else field.name
+    shown = f"strftime({field.name} at time zone 'UTC', '%Y-%m-%d %H:%M:%S.%f')" if isinstance(field.dataType, T.TimestampType) else f"cast({value} as varchar)"
+    top = lambda what: f"(select {what} from {name} where {value} is not null group by {value}, {shown} order by count(*) desc, {value} limit 1)"
+    return (f"select '{name}' as \"table\", '{field.name}' as \"column\", count(*) as rows, count(*) - count({value}) as missing, "
+            f"count(distinct {value}) as distinct_values, {top(shown)} as top_value, coalesce({top('count(*)')}, 0) as top_count from {name}")
+
+
+INPUT_COLUMN_PROFILE_SQL = " union all ".join(_column_profile_sql(t, f) for t in PROPENSITY_INPUTS for f in TABLES[t].fields)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propwise.functions import (month_date, month_literal, months_since as months_since_expr,
                                 recency_bucket as recency_bucket_expr, whole_periods_since)
 from propwise.operators.encode import minmax_scale as minmax_scale_op
-from propwise.plans.base import DEFAULT_DATES, table
-from propwise.plans.sql import month
+from propwise.plans.base import DEFAULT_DATES, labelled_profile, table
+from propwise.plans.cleaning import clean_log_frame
+from propwise.plans.sql import LABELLED, month
+from propwise.session import written
 from propwise.sources.schemas import FEATURE_PRODUCTS
 
 
@@ -150,3 +152,42 @@ select cust_id, product,
 from ({LAST_ACTIVE_MONTH_SQL})
 """
 
+
+def product_change_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and change since the month before (gained, dropped, kept, absent): how often customers buy.
+
+    Counts customer-months with log rows now and in the calendar month before
+    and a labelled profile record.  Logs and labels are reduced to one row per
+    customer and month before they meet, so repeated rows change nothing.
+    """
+    held = (clean_log_frame(spark, data_dir).where("month is not null").groupBy("cust_id", "month")
+            .agg(*[F.max((F.col(p) == 1).cast("int")).alias(p) for p in FEATURE_PRODUCTS]))
+    last = Window.partitionBy("cust_id").orderBy("month")
+    steps = held.withColumn("before", F.lag(F.struct("month", *FEATURE_PRODUCTS)).over(last)).where(F.add_months("before.month", 1) == F.col("month"))
+    bought = (labelled_profile(spark, data_dir).groupBy("cust_id", month_date("month").alias("month"))
+              .agg(F.max("label").alias("bought")).where("bought is not null"))
+    change = lambda p: (F.when((F.col(p) == 1) & (F.col(f"before.{p}") == 1), "kept").when(F.col(p) == 1, "gained")
+                        .when(F.col(f"before.{p}") == 1, "dropped").otherwise("absent"))
+    each = F.explode(F.array(*[F.struct(F.lit(p).alias("product"), change(p).alias("change")) for p in FEATURE_PRODUCTS]))
+    counts = written(steps.join(bought, ["cust_id", "month"]).select("bought", each.alias("c")).groupBy("c.product", "c.change")
+                     .agg(F.count("*").alias("customer_months"), F.count_if(F.col("bought") == 1).alias("purchases")), "changes")
+    overall = counts.agg(F.sum("purchases") / F.sum("customer_months")).scalar()
+    rate = F.col("purchases") / F.col("customer_months")
+    return counts.withColumn("purchase_rate", rate).withColumn("lift", F.try_divide(rate, overall))
+
+
+PRODUCT_CHANGE_CONVERSION_SQL = f"""
+with log as (select cust_id, {month('month')} as month, {', '.join(FEATURE_PRODUCTS)} from product_log
+             union all select cust_id, coalesce({month('month')}, date '2016-03-01'), {', '.join(FEATURE_PRODUCTS)} from score_log),
+held as (select cust_id, month, product, max(case when flag = 1 then 1 else 0 end) as flag
+         from (unpivot (select cust_id, month, {', '.join(f'coalesce({p}, 0) as {p}' for p in FEATURE_PRODUCTS)} from log where month is not null)
+               on {', '.join(FEATURE_PRODUCTS)} into name product value flag) group by all),
+bought as (select cust_id, {month('month')} as month, max(label) as bought from {LABELLED} group by all having max(label) is not null),
+steps as (select n.product, case when n.flag = 1 and o.flag = 1 then 'kept' when n.flag = 1 then 'gained' when o.flag = 1 then 'dropped' else 'absent' end as change, b.bought
+          from held n join held o on o.cust_id = n.cust_id and o.product = n.product and o.month = n.month - interval 1 month
+          join bought b on b.cust_id = n.cust_id and b.month = n.month)
+select product, change, count(*) as customer_months, count(*) filter (where bought = 1) as purchases,
+       count(*) filter (where bought = 1) / count(*) as purchase_rate,
+       count(*) filter (where bought = 1) / count(*) / nullif((select count(*) filter (where bought = 1) / count(*) from steps), 0) as lift
+from steps group by product, change
+"""

@@ -10,7 +10,7 @@ the 1:6 negative resampling.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.functions import add_months_text, month_literal
-from propwise.operators.boosting import BoostParams, FoldModel, fit_folds, probability
+from propwise.operators.boosting import BoostParams, FoldModel, as_table, fit_folds, from_table, probability
 from propwise.operators.metrics import log_loss, roc_auc
 from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record, table
@@ -174,34 +174,76 @@ def evaluation_table(cleaned: DataFrame, log_df: DataFrame, labels: DataFrame, m
                            product_features_of(train_log_of(log_df, start, month), month))
 
 
-def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BACKTEST_MONTHS),
-                            start: str = DEFAULT_DATES.start, params: BoostParams = DEFAULT_PARAMS) -> DataFrame:
-    """Retrain at each label month and measure ROC AUC on the next month's records.
+def backtest_run(spark: SparkSession, data_dir: str, months: tuple[str, ...], start: str,
+                 params: BoostParams) -> tuple[list[FoldModel], dict[str, DataFrame]]:
+    """The fold models of every label month, and each following month's labelled records with features.
 
     Nothing later than a cutoff reaches its features: bands and modes are
     learned from the records up to that month, and records without a month are
     left out.  A scored record's own attributes count as known.
 
     The cutoffs' tables are independent, so they are made from driver threads
-    at the same time.  All cutoffs' fold models then train in one job.
+    at the same time.  All cutoffs' fold models train in one job.  Tables and
+    models are stored under the version of the inputs and read by later runs.
     """
-    parsed, log_df = history(spark, data_dir)
-    labels = written(labels_by_record(spark, data_dir), "record-labels")
-    after = {m: add_months_text(m, 1) for m in months}
-    needed = sorted({*months, *after.values()})
-    with ThreadPoolExecutor(max_workers=max(1, len(needed))) as pool:
+    run = Preparation(spark, data_dir)
+    after = sorted({add_months_text(m, 1) for m in months})
+    wanted = [("backtest_training", m) for m in months] + [("backtest_evaluation", m) for m in after]
+    stage = lambda name, month, build: run.stage(name, build, month=month, start=start)
+
+    def build_all() -> None:
+        parsed, log_df = history(spark, data_dir)
+        labels = run.record_labels()
+        needed = sorted({*months, *after})
         cleaned = dict(zip(needed, pool.map(lambda m: cleaned_up_to(parsed, m), needed)))
-        trains = list(pool.map(lambda m: written(with_features(training_table(spark, cleaned[m], log_df, labels, m, start, m))
-                                                 .withColumn("label_month", F.lit(m)), "training-set"), months))
-        evaluations = list(pool.map(lambda m: written(with_features(evaluation_table(cleaned[after[m]], log_df, labels, after[m], start)), "evaluation-set"), months))
-    models = fit_folds(reduce(DataFrame.unionByName, trains), params, N_FOLDS, "label_month")
+        make = {"backtest_training": lambda m: training_table(spark, cleaned[m], log_df, labels, m, start, m),
+                "backtest_evaluation": lambda m: evaluation_table(cleaned[m], log_df, labels, m, start)}
+        list(pool.map(lambda w: stage(*w, lambda: with_features(make[w[0]](w[1])).withColumn("label_month", F.lit(w[1]))), wanted))
+
+    def missing() -> DataFrame:
+        raise LookupError
+
+    with ThreadPoolExecutor(max_workers=max(1, len(months) + 1)) as pool:
+        try:
+            tables = {w: stage(*w, missing) for w in wanted}
+        except LookupError:
+            build_all()
+            tables = {w: stage(*w, missing) for w in wanted}
+
+    def train() -> DataFrame:
+        rows = reduce(DataFrame.unionByName, [tables["backtest_training", m] for m in months])
+        return as_table(spark, fit_folds(rows, params, N_FOLDS, "label_month"), feature_columns())
+
+    models = from_table(run.stage("backtest_models", train, months=list(months), start=start, params=asdict(params)), feature_columns())
+    return models, {m: tables["backtest_evaluation", m] for m in after}
 
-    def scored(month: str, evaluation: DataFrame) -> DataFrame:
-        run = TrainedRun(evaluation, None, [m for m in models if m.group == month])
-        return run.ensemble(evaluation).select(F.lit(month).alias("label_month"), "label", "score")
 
-    rows = written(reduce(DataFrame.unionByName, map(scored, months, evaluations)), "backtest-scores")
-    return roc_auc(rows, "label", "score", ["label_month"]).select("label_month", "positives", "negatives", "auc")
+def ageing(models: list[FoldModel], evaluations: dict[str, DataFrame], pairs: list[tuple[str, str]]) -> DataFrame:
+    """ROC AUC of each label month's ensemble on the records of a later month, per pair of months."""
+    def scored(label_month: str, month: str) -> DataFrame:
+        run = TrainedRun(evaluations[month], None, [m for m in models if m.group == label_month])
+        return run.ensemble(evaluations[month]).select(F.lit(label_month).alias("label_month"), F.lit(month).alias("scored_month"), "label", "score")
+
+    rows = written(reduce(DataFrame.unionByName, [scored(*p) for p in pairs]), "backtest-scores")
+    return roc_auc(rows, "label", "score", ["label_month", "scored_month"])
+
+
+def rolling_cutoff_backtest(spark: SparkSession, data_dir: str, months=tuple(BACKTEST_MONTHS),
+                            start: str = DEFAULT_DATES.start, params: BoostParams = DEFAULT_PARAMS) -> DataFrame:
+    """Retrain at each label month and measure ROC AUC on the next month's records."""
+    models, evaluations = backtest_run(spark, data_dir, tuple(months), start, params)
+    return (ageing(models, evaluations, [(m, add_months_text(m, 1)) for m in months])
+            .select("label_month", "positives", "negatives", "auc"))
+
+
+def model_ageing(spark: SparkSession, data_dir: str, months=tuple(BACKTEST_MONTHS),
+                 start: str = DEFAULT_DATES.start, params: BoostParams = DEFAULT_PARAMS) -> DataFrame:
+    """How well each label month's stored models still rank the buyers of every later month."""
+    models, evaluations = backtest_run(spark, data_dir, tuple(months), start, params)
+    found = ageing(models, evaluations, [(old, new) for old in months for new in evaluations if new > old])
+    day = lambda c: F.to_date(c, "yyyy-MM")
+    return found.select("label_month", "scored_month", F.months_between(day("scored_month"), day("label_month")).cast("int").alias("months_old"),
+                        "positives", "negatives", "auc")
 
 
 def training_options_comparison(spark: SparkSession, data_dir: str, ratios: tuple[int, ...] = (6, 8),

@@ -8,44 +8,29 @@ from pyspark.sql import functions as F
 from propwise.operators.upsert import KeyedTable
 
 
-def daily_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per offer and day, the newest emitted count wins."""
-    return KeyedTable(spark, path, ["offer_code", "day"], ["_batch"],
-                      ["offer_code", "day", "_batch", "impressions", "clicks"])
-
-
-def daily_counts(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Streaming aggregate per offer and UTC day, re-sent impressions once.
-
-    Re-sends repeat the whole row, so duplicates share ``shown_at``; the
-    watermark bounds both the de-duplication state and the open day windows.
-    """
-    rows = (stream.withWatermark("shown_at", delay)
-                  .dropDuplicates(["impression_id", "shown_at"])
-                  .where(F.col("offer_code").isNotNull()))
-    return (rows.groupBy("offer_code", F.window("shown_at", "1 day").alias("w"))
-                .agg(F.count(F.lit(1)).alias("impressions"),
-                     F.count_if(F.col("click") > 0).alias("clicks"))
-                .select("offer_code", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "impressions", "clicks"))
+def impression_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per impression, however often and however late it is sent."""
+    return KeyedTable(spark, path, ["impression_id"], ["shown_at"], ["impression_id", "shown_at", "offer_code", "click"])
 
 
 def start_offer_clicks(spark: SparkSession, stream: DataFrame, target_path: str,
-                       checkpoint_path: str, available_now: bool = True, delay: str = "1 day"):
-    target = daily_table(spark, target_path)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+                       checkpoint_path: str, available_now: bool = True):
+    """Keep the impression table current while impressions stream in.
 
-    writer = (daily_counts(stream, delay).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(upsert))
+    Re-sent impressions are recognised by the table, not by the stream's state,
+    so nothing has to be forgotten after a delay and no late row is lost.
+    """
+    target = impression_table(spark, target_path)
+    writer = (stream.where(F.col("offer_code").isNotNull()).select(*target.columns).writeStream
+              .option("checkpointLocation", checkpoint_path).foreachBatch(target.merge))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_offer_clicks(spark: SparkSession, target_path: str) -> DataFrame:
-    """Monthly totals per offer from the daily counts."""
-    days = daily_table(spark, target_path).read()
-    return (days.groupBy("offer_code", F.trunc("day", "month").alias("month"))
-                .agg(F.sum("impressions").cast("long").alias("impressions"),
-                     F.sum("clicks").cast("long").alias("clicks")))
+    """Distinct impressions and clicks per offer and UTC month, over the whole stream so far."""
+    days = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("shown_at") / 86400).cast("int"))
+    return (impression_table(spark, target_path).read()
+            .groupBy("offer_code", F.trunc(days, "month").alias("month"))
+            .agg(F.count("*").alias("impressions"), F.count_if(F.col("click") > 0).alias("clicks")))

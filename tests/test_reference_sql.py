@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from propwise.plans import campaign, impressions, labels, logs, profile, upserts
+from propwise.plans import campaign, cleaning, impressions, labels, logs, profile, upserts
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -59,6 +59,8 @@ CASES = [
     (impressions.bin_count_ratios, impressions.BIN_COUNT_RATIOS_SQL),
     (impressions.offer_purchase_conversion, impressions.OFFER_PURCHASE_CONVERSION_SQL),
     (upserts.account_month_compaction, upserts.ACCOUNT_MONTH_COMPACTION_SQL),
+    (logs.product_change_conversion, logs.PRODUCT_CHANGE_CONVERSION_SQL),
+    (cleaning.input_column_profile, cleaning.INPUT_COLUMN_PROFILE_SQL),
     (impressions.one_hot, impressions.ONE_HOT_SQL),
     (impressions.offer_click_ratio_encode, impressions.OFFER_CLICK_RATIO_ENCODE_SQL),
 ]

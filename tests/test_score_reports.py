@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propwise.operators.impute import fill_group_mode
 from propwise.plans import score_reports
+from propwise.plans.campaign import uplift
 
 
 def test_equal_scores_share_a_decile(spark):
@@ -50,3 +51,11 @@ def test_hot_key_is_split_when_filling(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_uplift(spark):
+    # Made-up account-months for the test; the last two targeted rows repeat each other.
+    accounts = spark.createDataFrame([(1, None, "2016-01", "a", 1), (2, "x", "2016-01", "a", 0), (3, None, "2016-01", "a", 0), (4, None, "2016-01", None, 1), (1, None, "2015-01", "a", 1)],
+                                     "cust_id long, open_key string, month string, segment string, bought int").withColumn("month", F.to_date("month", "yyyy-MM"))
+    hit = spark.createDataFrame([(2, None, "2016-01"), (1, None, "2016-01"), (1, None, "2016-01")], "cust_id long, open_key string, month string").withColumn("month", F.to_date("month", "yyyy-MM"))
+    assert sorted(map(tuple, uplift(accounts, hit).collect()), key=str) == [("2016-01", "a", 1, 1.0, 2, 0.0, 1.0), ("2016-01", None, 0, None, 1, 1.0, None)]
