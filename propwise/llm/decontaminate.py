@@ -64,9 +64,41 @@ def split_item(text: str) -> tuple[int, int]:
     return n, max(0, n - max(5, last))
 
 
-def build_index(items: list[str]) -> Index:
-    """Index the items' texts; texts without words are never found."""
-    data, offsets = buffers(pa.array(items, pa.string()))
+@dataclass(frozen=True)
+class Weights:
+    """What BM25 needs to know of all items, however many of them an index holds.
+
+    ``terms`` (ascending) occur in ``found`` of all ``parts``, which have
+    ``words`` words together.
+    """
+
+    parts: int
+    words: int
+    terms: np.ndarray
+    found: np.ndarray
+
+
+def count_terms(texts: pa.Array) -> Weights:
+    """Term counts of some items' parts."""
+    data, offsets = buffers(texts)
+    starts, ends, first = words(data, offsets)
+    n = np.diff(first)
+    parts = -(-n // HALF)
+    item = np.repeat(np.arange(len(n)), n)
+    part = (np.cumsum(parts) - parts)[item] + (np.arange(len(item)) - first[:-1][item]) * parts[item] // np.maximum(n[item], 1)
+    terms, term = np.unique(span_hashes(data, starts, ends), return_inverse=True)
+    pairs = np.unique(term * max(1, int(parts.sum())) + part)
+    return Weights(int(parts.sum()), len(item), terms, np.bincount(pairs // max(1, int(parts.sum())), minlength=len(terms)))
+
+
+def build_index(items: list[str], weights: Weights | None = None) -> Index:
+    """Index the items' texts; texts without words are never found.
+
+    ``weights`` are those of all items; without them these are all.
+    """
+    texts = pa.array(items, pa.string())
+    weights = weights or count_terms(texts)
+    data, offsets = buffers(texts)
     starts, ends, first = words(data, offsets)
     hashes = span_hashes(data, starts, ends)
     question, answer, part_item, part, position = [], [], [], [], 0
@@ -84,9 +116,9 @@ def build_index(items: list[str]) -> Index:
     pairs, count = np.unique(term * max(1, position) + parts, return_counts=True)
     term, part = pairs // max(1, position), pairs % max(1, position)
     length = np.bincount(parts, minlength=position)
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log1p((position - df + 0.5) / (df + 0.5))
-    impact = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[part] / max(1.0, length.mean() if position else 1.0)))
+    df = weights.found[np.searchsorted(weights.terms, terms)]
+    idf = np.log1p((weights.parts - df + 0.5) / (df + 0.5))
+    impact = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[part] / max(1.0, weights.words / max(1, weights.parts))))
     impact = impact / np.bincount(part, impact, minlength=position)[part]
     first = np.searchsorted(term, np.arange(len(terms) + 1))
     cells, cell = np.unique(term * (position // BLOCK + 1) + part // BLOCK, return_inverse=True)
@@ -171,18 +203,39 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
     at least ``least_overlap``, so an edited word does not hide a leak.  Null and empty texts match nothing; repeated rows each
     give their own pairs.  A larger benchmark is indexed in parts of about
     ``ITEMS_AT_ONCE`` items, each with a pass over the documents, so the index
-    that tasks hold stays bounded.
+    that tasks hold stays bounded.  Terms are weighed over all items, so the
+    parts do not change a score.  Empty tables give no pairs.
     """
     items = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     parts = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    part = F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int")
+    counted = stored(items.select(part.alias("part"), "text").mapInArrow(_item_terms, "part int, term long, found long, parts long, words long"), "item-terms")
+    overall = counted.agg(F.coalesce(F.sum("parts"), F.lit(0)).alias("parts"), F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
+    terms = stored(counted.where("found > 0").groupBy("term").agg(F.sum("found").alias("found")), "term-weights")
     found = None
     for number in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == number).orderBy("item_id", "text").collect()
-        some = _find(docs, [r.item_id for r in own], build_index([r.text for r in own]), least_score, least_overlap)
+        own = items.where(part == number).orderBy("item_id", "text").collect()
+        known = terms.join(counted.where(F.col("part") == number).select("term").distinct(), "term").toArrow()
+        term, count = known["term"].to_numpy().view(np.uint64), known["found"].to_numpy()
+        order = np.argsort(term)
+        weights = Weights(overall.parts, overall.words, term[order], count[order])
+        some = _find(docs, [r.item_id for r in own], build_index([r.text for r in own], weights), least_score, least_overlap)
         found = some if found is None else found.unionByName(some)
     return found
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of each index part's items; one more row has their size."""
+    for batch in batches:
+        number = batch.column(0).to_numpy()
+        for part in np.unique(number).tolist():
+            w = count_terms(batch.column(1).filter(pa.array(number == part)))
+            pad = lambda values, last: pa.array(np.append(values, last).astype(np.int64))
+            none = np.zeros(len(w.terms), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(w.terms) + 1, part, np.int32)), pad(w.terms.view(np.int64), 0), pad(w.found, 0), pad(none, w.parts), pad(none, w.words)],
+                                             ["part", "term", "found", "parts", "words"])
+
+
 def _find(docs: DataFrame, item_ids: list[int], index: Index, least_score: float, least_overlap: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

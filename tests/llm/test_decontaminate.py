@@ -1,6 +1,7 @@
 """Leaks against a search of every item in every document."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +57,15 @@ def test_odd_rows(spark):
     items = spark.createDataFrame([(7, "one two three four five six"), (8, None), (9, "")], "item_id long, text string")
     assert sorted((r.doc_id or 0, r.item_id) for r in dc.find_leaks(docs, items).collect()) == [(0, 7), (4, 7), (4, 7)]
     assert dc.find_leaks(docs, items.limit(0)).count() == 0 and dc.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_index_parts_change_no_score(spark, monkeypatch):
+    random.seed(12)
+    text = lambda n: " ".join(f"w{int(random.paretovariate(0.6)) % 900}" for _ in range(n))
+    items = [(i, text(random.choice([12, 40, 150]))) for i in range(60)]
+    docs = [(i, f"{text(50)} {items[i % 60][1][:random.choice([40, 90, 500])]} {text(30)}") for i in range(200)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    pairs = lambda: sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in dc.find_leaks(*tables).collect())
+    whole = pairs()
+    monkeypatch.setattr(dc, "ITEMS_AT_ONCE", 5)
+    assert len(whole) > 40 and pairs() == whole
