@@ -77,26 +77,36 @@ def mix_sources(docs: DataFrame, doc: str = "doc_id", text: str = "text", source
     One row per input row: ``doc_id``, ``size`` (its words; a null text has
     none), ``source_size``, ``target`` (its source's), ``taken`` (0, 1 or 2
     times its size) and ``repeats``.  Null sources form one source.  The order
-    depends only on ids and texts, so reruns agree; equal rows are taken
-    together or not at all.
+    depends only on ids and texts, so reruns agree.  Equal rows are queued one
+    by one.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    return (queue_sources(docs, doc, text, source, weights, share, seed)
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats"))
+
+
+def shuffle_number(doc: str, text: str, seed: int) -> Column:
+    """Where a document stands in its source's queue."""
+    return F.xxhash64(F.lit(seed), F.col(doc), F.col(text))
+
+
+def queue_sources(docs: DataFrame, doc: str, text: str, source: str, weights: tuple[float, ...] = WEIGHTS,
+                  share: float = SHARE, seed: int = SEED) -> DataFrame:
+    """Every document's place in its source's queue and how often the budget reaches it."""
     rows = stored(docs.select(
         F.col(doc).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(doc), F.col(text)).alias("draw")), "mix-sizes")
+        shuffle_number(doc, text, seed).alias("draw")), "mix-sizes")
     targets = stored(source_targets(rows, weights, share), "mix-targets")
     rows = (rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
             .withColumn("bucket", F.shiftrightunsigned("draw", 64 - (BUCKETS - 1).bit_length())))
     queued = stored(running_sum(rows, "size", ["source_no", "bucket"], ["draw", F.col("doc_id").asc_nulls_first()], ["source_no"])
                     .withColumn("first_finish", (F.col("before") + F.col("size")) / F.col("weight"))
                     .withColumn("second_finish", (F.col("before") + F.col("size") + F.col("source_size")) / F.col("weight"))
-                    .select("doc_id", "size", "source_size", "target", "draw", "first_finish", "second_finish"), "mix-queue")
+                    .select("doc_id", "source", "size", "source_size", "target", "draw", "first_finish", "second_finish"), "mix-queue")
     cut = budget_cut(queued, float(targets.agg(F.sum("target")).first()[0] or 0.0))
     last = F.struct(F.lit(cut[0]).cast("double"), F.lit(cut[1]).cast("long"))
     repeats = sum((F.struct(F.col(f).cast("double"), F.col("draw")) <= last).cast("int") for f in ("first_finish", "second_finish"))
-    return queued.withColumn("repeats", repeats).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "repeats")
+    return queued.withColumn("repeats", repeats)
 
 
 def budget_cut(queued: DataFrame, budget: float) -> tuple[float, int]:
@@ -113,11 +123,21 @@ def budget_cut(queued: DataFrame, budget: float) -> tuple[float, int]:
     return (row.last.finish, row.last.draw) if row.last else (-1.0, 0)
 
 
-def apply_mix(docs: DataFrame, doc: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed corpus: each taken document once or twice, with its own columns."""
-    counts = mix_sources(docs, doc, text, source).groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_times"))
-    kept = docs.join(stored(counts.where("_times > 0"), "mix-repeats"), F.col(doc).eqNullSafe(F.col("_id")))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])
+def apply_mix(docs: DataFrame, doc: str = "doc_id", text: str = "text", source: str = "source", seed: int = SEED) -> DataFrame:
+    """The mixed corpus: each taken document once or twice, with its own columns.
+
+    The budget ends at one place of every source's queue, so two numbers per
+    source say which documents are taken; texts are not shuffled to meet their
+    counts.  Equal rows are taken together.
+    """
+    place = lambda draw: F.struct((draw < 0).alias("late"), draw.alias("draw"))  # buckets follow the unsigned number
+    queued = queue_sources(docs, doc, text, source, seed=seed)
+    ends = stored(queued.groupBy("source").agg(*[F.max(F.when(F.col("repeats") >= n, place(F.col("draw")))).alias(f"end_{n}")
+                                                 for n in range(1, MOST_REPEATS + 1)]), "mix-ends")
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("of"), place(shuffle_number(doc, text, seed)).alias("at"))
+    times = sum(F.coalesce(F.col("at") <= F.col(f"end_{n}"), F.lit(False)).cast("int") for n in range(1, MOST_REPEATS + 1))
+    return (rows.join(ends, F.col("of").eqNullSafe(F.col("source"))).withColumn("times", times).where("times > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from propwise.llm import mixing
 
@@ -50,8 +50,10 @@ def test_small_mix(spark):
     check(docs.collect(), got)
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
     times = {r.doc_id: r.repeats for r in got}
-    mixed = mixing.apply_mix(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(times.values())
+    clashing = docs.selectExpr("*", "1 as _id", "2 as times", "3 as row", "4 as at")
+    mixed = mixing.apply_mix(clashing)
+    assert mixed.columns == clashing.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in times.items() if n})
 
 
 def test_empty_and_wordless(spark):
