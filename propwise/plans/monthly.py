@@ -49,8 +49,9 @@ def monthly_customers(records: DataFrame, log: DataFrame) -> DataFrame:
         "cust_id", "month", "n", F.max("logged").over(before).alias("logged"), *last.values(),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("records"),
         F.try_divide(F.sum("bought").over(before), F.sum("labelled").over(before)).alias("purchase_rate")).where("n is not null")
-    recency = [c for p in FEATURE_PRODUCTS for c in one_hot_columns(
-        F.when(F.col("logged") == 1, recency_bucket(months_since(f"{p}_last", at))), list(range(RECENCY_CLASSES)), f"{p}_recency")]
+    state = state.select("*", *[months_since(f"{p}_last", at).alias(f"{p}_months") for p in FEATURE_PRODUCTS])
+    state = state.select("*", *[F.when(F.col("logged") == 1, recency_bucket(f"{p}_months")).alias(f"{p}_class") for p in FEATURE_PRODUCTS])
+    recency = [c for p in FEATURE_PRODUCTS for c in one_hot_columns(F.col(f"{p}_class"), list(range(RECENCY_CLASSES)), f"{p}_recency")]
     return written(state.select("cust_id", "month", (F.col("records") == 0).cast("int").alias("is_new"), "purchase_rate",
                                 *[F.col(f"{p}_last").isNotNull().cast("int").alias(p) for p in FEATURE_PRODUCTS], *recency), "monthly-customers")
 
