@@ -151,6 +151,21 @@ _PLAIN[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")]
 _MARK[list(b".,;:!?%*$#&)")] = True
 
 
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """This Python worker's encoder, kept from shard to shard."""
+    if path not in _ENCODERS:
+        _ENCODERS[path] = WordEncoder(path)
+    return _ENCODERS[path]
+
+
+def free_encoders() -> None:
+    """Give the encoders' memory back; reading needs none."""
+    _ENCODERS.clear()
+
+
 # --- writing --------------------------------------------------------------
 
 SHARD_SCHEMA = "shard long, file string, first_key long, last_key long, n_keys long, n_ids long"
@@ -160,15 +175,14 @@ def write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     """Encode one partition (``shard``, ``key``, ``text``, sorted by key) into one file.
 
     The file's name is new on every attempt; only the attempt that Spark counts
-    reports its name.  The table of encoded words lives as long as the shard, so
-    later tasks of the Python worker have its memory.
+    reports its name.
     """
     encoder, out, file, shard, keys, lengths = None, None, "", 0, [], []
     for batch in batches:
         if not batch.num_rows:
             continue
         if out is None:
-            encoder = WordEncoder(tokenizer)
+            encoder = word_encoder(tokenizer)
             kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             system, root = open_folder(folder)
             system.create_dir(root, recursive=True)
@@ -280,6 +294,7 @@ def fetch(store: TokenStore, keys: DataFrame, key: str, with_ids: bool = False)
     folder = store.folder
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
         for batch in batches:
             shard = np.searchsorted(first, batch.column(0).to_numpy(), "right") - 1
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.maximum(shard, 0), pa.int64())], ["key", "shard"])
