@@ -1,19 +1,31 @@
-"""Licence notices inside documents.
-
-A notice is the set of its five-word shingles.  Every text's shingles are looked
-up among those of all notices, so a document is held against each notice it
-shares a shingle with and none is missed.  A notice of under five words has no
+"""Licence texts and notices inside documents.
+
+A template is the set of its five-word shingles.  Whole licence texts are
+retrieved by MinHash: a document is read as overlapping windows of ``WINDOW``
+shingles, and each window's least shingle under each of ``BANDS`` orders is
+looked up among those of the templates' windows.  Two windows agree in one band
+with the probability of their Jaccard similarity.  Where every fourth part of a
+text is changed, that is about one half, so a window misses its template with a
+probability of about 2**-BANDS, and a text of ``LEAST_SHINGLES`` has four windows
+or more.  Retrieved templates are then held against the document's exact shingles.
+
+Notices shorter than that have too few windows for such a promise.  Each of their
+shingles is looked up, so none is missed; a notice of under five words has no
 shingle and is searched as its whole word sequence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.llm.columns import let
+from propwise.llm.license_texts import TEXTS
 
 LEAST_CONTAINMENT = 0.75
+WINDOW, STEP = 16, 8  # shingles
+BANDS = 8
+LEAST_SHINGLES = 40
 
 # Wording of common public licence notices: short forms, file headers and the
 # passages that open or mark the full texts.
@@ -82,41 +94,80 @@ def shingle_hashes(words: Column) -> Column:
     return F.when(F.size(words) >= 5, runs).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
-def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``license`` and ``containment`` of every notice a document holds.
+def window_minima(hashes: Column, step: int) -> Column:
+    """The MinHash values of all windows, ``step`` shingles apart, for every band.
+
+    Hashes are spread evenly, so each exclusive-or with a constant orders them anew.
+    """
+    def band(k: int) -> Column:
+        order = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit((k << 64) // BANDS - (1 << 63))))
+        return let(order, lambda o: F.transform(F.sequence(F.lit(1), F.size(o), F.lit(step)), lambda i: F.array_min(F.slice(o, i, WINDOW))))
+
+    return F.when(F.size(hashes) > 0, F.concat(*map(band, range(BANDS)))).otherwise(F.expr("cast(array() as array<bigint>)"))
+
+
+def _numbers(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{v}L' for v in values)})")
+
+
+def _match(name: Column, containment: Column, held: Column) -> Column:
+    return F.struct(name.alias("license"), containment.cast("double").alias("containment"), held.alias("held"))
+
+
+NO_MATCH = "cast(array() as array<struct<license:string,containment:double,held:array<bigint>>>)"
+
+
+def _by_windows(hashes: Column, texts: list[Row], least: float) -> Column:
+    """Whole texts that a window of the document retrieves, if the document holds enough of them."""
+    bands = sorted({v for r in texts for v in r.minima})
+    templates = F.array(*[F.struct(F.lit(r.license).alias("license"), _numbers(r.minima).alias("minima"), _numbers(r.hashes).alias("hashes")) for r in texts])
+    verify = lambda t: let(F.array_intersect(hashes, t["hashes"]), lambda held: _match(t["license"], F.size(held) / F.size(t["hashes"]), held))
+    retrieved = lambda hits: F.transform(F.filter(templates, lambda t: F.arrays_overlap(t["minima"], hits)), verify)
+    hits = F.filter(window_minima(hashes, STEP), lambda v: v.isin(bands))
+    return let(hits, lambda h: F.when(F.size(h) > 0, F.filter(retrieved(h), lambda m: m["containment"] >= least)).otherwise(F.expr(NO_MATCH)))
+
+
+def _by_shingles(hashes: Column, notices: list[Row], least: float) -> Column:
+    """Notices of which the document holds enough, from a lookup of every shingle."""
+    every = sorted({h for r in notices for h in r.hashes})
+    share = lambda hits, r: let(F.array_intersect(hits, _numbers(r.hashes)), lambda held: _match(F.lit(r.license), F.size(held) / len(r.hashes), held))
+    shares = lambda hits: F.filter(F.array(*[share(hits, r) for r in notices]), lambda m: m["containment"] >= least)
+    return let(F.array_distinct(F.filter(hashes, lambda h: h.isin(every))), lambda hits: F.when(F.size(hits) > 0, shares(hits)).otherwise(F.expr(NO_MATCH)))
+
+
+def _by_sequence(words: Column, notices: list[Row]) -> Column:
+    """Notices of under five words that the document holds as they are."""
+    held = lambda text, r: F.when(F.contains(text, F.lit(f" {' '.join(r.words)} ")), _match(F.lit(r.license), F.lit(1), F.expr("cast(array() as array<bigint>)")))
+    return let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), lambda text: F.array_compact(F.array(*[held(text, r) for r in notices])))
+
+
+def _without_parts(found: Column) -> Column:
+    part = lambda m, o: (F.size(o["held"]) > F.size(m["held"])) & (F.size(F.array_except(m["held"], o["held"])) == 0)
+    return let(found, lambda all_: F.filter(all_, lambda m: ~F.exists(all_, lambda o: part(m, o))))
+
+
+def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES | TEXTS, least: float = LEAST_CONTAINMENT) -> DataFrame:
+    """``doc_id``, ``license`` and ``containment`` of every licence text or notice a document holds.
 
     ``containment`` is the share of the notice's shingles that occur in the
     document, at least ``least``; it is 1 for a notice of under five words.  A
     notice whose shingles found in the document all belong to another one with
     more of them there is a part or a variant of that one and left out.  Null
-    texts hold none; repeated rows are reported once each.
+    and empty texts hold none, very long ones are read whole, repeated rows are
+    reported once each, an empty table gives an empty one, and other columns,
+    whatever their names, are left out.
     """
     known = docs.sparkSession.createDataFrame(list(notices.items()), "license string, notice string").select("license", plain_words(F.col("notice")).alias("words"))
-    known = known.select("license", "words", F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes")).where("size(words) > 0").collect()
-    long, short = [r for r in known if r.hashes], [r for r in known if not r.hashes]
-    every = sorted({h for r in long for h in r.hashes})
-    none = F.expr("cast(array() as array<struct<license:string,containment:double,held:array<bigint>>>)")
-
-    def match(name: str, containment: Column, held: Column) -> Column:
-        return F.struct(F.lit(name).alias("license"), containment.cast("double").alias("containment"), held.alias("held"))
-
-    def by_shingles(hits: Column) -> Column:
-        share = lambda name, own: let(F.array_intersect(hits, F.array(*map(F.lit, own))), lambda held: match(name, F.size(held) / len(own), held))
-        part = lambda m, o: (F.size(o["held"]) > F.size(m["held"])) & (F.size(F.array_except(m["held"], o["held"])) == 0)
-        whole = lambda found: F.filter(found, lambda m: ~F.exists(found, lambda o: part(m, o)))
-        return F.when(F.size(hits) > 0, let(F.filter(F.array(*[share(r.license, r.hashes) for r in long]), lambda m: m["containment"] >= least), whole)).otherwise(none)
-
-    def by_sequence(text: Column) -> Column:
-        held = [F.when(F.contains(text, F.lit(f" {' '.join(r.words)} ")), match(r.license, F.lit(1), F.expr("cast(array() as array<bigint>)"))) for r in short]
-        return F.array_compact(F.array(*held))
+    known = known.select("license", "words", shingle_hashes(F.col("words")).alias("runs")).where("size(words) > 0")
+    known = known.select("license", "words", F.array_distinct("runs").alias("hashes"), F.array_distinct(window_minima(F.col("runs"), 1)).alias("minima")).collect()
+    texts = [r for r in known if len(r.hashes) >= LEAST_SHINGLES]
+    short = [r for r in known if 0 < len(r.hashes) < LEAST_SHINGLES]
+    brief = [r for r in known if not r.hashes]
 
     def found(words: Column) -> Column:
-        parts = [none]
-        if long:
-            parts.append(let(F.array_distinct(F.filter(shingle_hashes(words), lambda h: h.isin(every))), by_shingles))
-        if short:
-            parts.append(let(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), by_sequence))
-        return F.concat(*parts)
+        search = lambda hashes: _without_parts(F.concat(
+            F.expr(NO_MATCH), *[_by_shingles(hashes, short, least)] * bool(short), *[_by_windows(hashes, texts, least)] * bool(texts)))
+        return F.concat(let(shingle_hashes(words), search), *[_by_sequence(words, brief)] * bool(brief))
 
     matches = docs.select("doc_id", F.explode(let(plain_words(F.coalesce("text", F.lit(""))), found)).alias("found"))
     return matches.select("doc_id", "found.license", "found.containment")

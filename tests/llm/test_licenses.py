@@ -1,9 +1,12 @@
-"""Notices against a plain containment search in every document."""
+"""Notices and licence texts against a plain containment search in every document."""
 
 import os
 import re
 
 from propwise.llm import licenses
+from propwise.llm.license_texts import TEXTS
+
+KNOWN = licenses.NOTICES | TEXTS
 
 
 def words(text):
@@ -16,13 +19,13 @@ def grams(text):
 
 
 def expected(rows):
-    sets = {k: grams(v) for k, v in licenses.NOTICES.items()}
+    sets = {k: grams(v) for k, v in KNOWN.items()}
     out = []
     for i, t in rows:
         own, plain = grams(t), f" {' '.join(words(t))} "
         held = {k: s & own for k, s in sets.items() if s and len(s & own) >= 0.75 * len(s)}
         out += [(i or -1, k) for k, h in held.items() if not any(h < o for o in held.values())]
-        out += [(i or -1, k) for k, s in sets.items() if not s and f" {' '.join(words(licenses.NOTICES[k]))} " in plain]
+        out += [(i or -1, k) for k, s in sets.items() if not s and f" {' '.join(words(KNOWN[k]))} " in plain]
     return sorted(out)
 
 
@@ -54,6 +57,21 @@ def test_wordings(spark):
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == list(cases.values())
 
 
+def test_whole_and_cut_texts(spark):
+    """Texts that are whole, cut at either end, or changed every 25 words."""
+    rows = []
+    for text in TEXTS.values():
+        w = text.split()
+        n = len(w)
+        for part in (w, w[:n * 4 // 5], w[n // 5:], ["changed" if i % 25 == 12 else x for i, x in enumerate(w)]):
+            for before in range(8):
+                rows.append((len(rows) + 1, " ".join([f"x{i}" for i in range(before)] + part + ["the", "end"])))
+    want = expected(rows)
+    assert {k for _, k in want} >= set(TEXTS) - {"GPL-2.0-header"}
+    got = result(licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == want
+
+
 def test_short_notice_in_many_documents(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "concat('w', id, ' released under the MIT License x', id, ' y') as text")
     assert licenses.find_notices(docs).where("license = 'MIT'").count() == 20_000
