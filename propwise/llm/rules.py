@@ -19,6 +19,7 @@ from propwise.llm.columns import WHITE, let, word_array
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 SAMPLE_ROWS = 2000
+TIMINGS = 3
 
 
 def word_chars(text: Column) -> Column:
@@ -63,17 +64,29 @@ RULES: dict[str, Callable[[Column], Column]] = {
 
 
 def cascade_order(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a sample of at most ``sample_rows`` rows."""
+    """Rule names by rejections per second on a sample of at most ``sample_rows`` rows.
+
+    A rule's cost is its least running time of ``TIMINGS``, after a first run that
+    compiles it, less that of a job which only reads the sample.  Rules that
+    reject nothing there come last, cheap ones first.
+    """
     total = docs.count()
     sample = docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).sample(min(1.0, sample_rows / max(1, total)), seed=7).limit(sample_rows).cache()
-    sample.count()
-    gain = {}
-    for name, rejects in RULES.items():
-        began = time.perf_counter()
-        share = sample.agg(F.avg(rejects(F.col("t")).cast("int"))).first()[0] or 0.0
-        gain[name] = share / (time.perf_counter() - began)
+
+    def measure(rejects: Column) -> tuple[float, float]:
+        job = sample.agg(F.avg(rejects.cast("int")))
+        share, seconds = job.first()[0] or 0.0, []
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            job.first()
+            seconds.append(time.perf_counter() - began)
+        return share, min(seconds)
+
+    _, idle = measure(F.length("t") < 0)
+    found = {name: measure(rejects(F.col("t"))) for name, rejects in RULES.items()}
     sample.unpersist()
-    return sorted(RULES, key=lambda name: -gain[name])
+    cost = {name: max(seconds - idle, 0.001) for name, (_, seconds) in found.items()}
+    return sorted(RULES, key=lambda name: (-found[name][0] / cost[name], cost[name]))
 
 
 def passes(text: Column, order: list[str]) -> Column:
