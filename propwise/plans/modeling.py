@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propwise.functions import add_months_text, month_literal
-from propwise.operators.boosting import BoostParams, FoldModel, as_table, fit_folds, from_table, probability
+from propwise.operators.boosting import BoostParams, FoldModel, as_table, explain, fit_folds, from_table, probability
 from propwise.operators.metrics import log_loss, roc_auc
 from propwise.operators.sampling import negative_resample, stratified_folds
 from propwise.plans.base import DEFAULT_DATES, RunDates, labels_by_record, table
@@ -123,6 +123,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(importance(trained(spark, data_dir).folds, feature_columns()), "feature string, importance double, rank int")
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features raise or lower each customer's purchase score, and by how much.
+
+    A customer is explained by its account record with the highest score, among
+    equals the one with the greatest ``row_id``.
+    """
+    run = trained(spark, data_dir, scoring=True)
+    top = run.ensemble(run.scoring).groupBy("cust_id").agg(F.max(F.struct("score", "row_id", "features")).alias("top"))
+    return explain(run.folds, run.train, top.select("cust_id", "top.row_id", "top.features"), feature_columns())
+
+
 def fold_report(run: TrainedRun) -> DataFrame:
     """Per-fold and mean held-out log loss of the out-of-fold predictions."""
     per_fold = log_loss(run.out_of_fold(), "label", "p", ["fold"])
