@@ -7,8 +7,10 @@ their sets' Jaccard similarity is at least 3/4.  The join is exact:
     holds cannot be in an overlap, so only shared shingles go back to their
     documents, and a document with under 3/4 shared shingles has no partner.
 2.  Equal sets become one class.
-3.  Two similar sets share a shingle among the first quarter of each (in one
-    fixed order), which gives families of classes that may be similar.
+3.  In one fixed order, with common shingles last, two similar sets share an
+    eighth of their size among the first three eighths of each.  Classes that
+    share so much there, or any common shingle, form families that may be similar.
+    A passage that two different texts happen to share joins no families.
 4.  Each family is cut into tiles by set size: partners' sizes lie in the same
     or the next band, as bands are 4/3 wide.  In a tile, hashed bitmap
     signatures bound each overlap from above by counting differing bits, and
@@ -28,11 +30,12 @@ from pyspark.sql import functions as F
 from propwise.llm.components import connected_components
 from propwise.llm.packed import pack, run_lengths, unpack
 from propwise.llm.store import stored
-from propwise.llm.text import mix, slices, text_shingles
+from propwise.llm.text import gather, mix, slices, text_shingles
 
 NULL_ID = -(1 << 63)
 SHARED = NULL_ID + 1  # stands for several documents of one slice
 TILE_ROWS = 1500
+FEW = 16  # a shingle of more classes is common
 SIGNATURE_BITS = 1024
 PART = "bucket int, docs binary, counts binary, hashes binary"
 NAMES = ["bucket", "docs", "counts", "hashes"]
@@ -153,17 +156,73 @@ def gather_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[a:b]), pa.array(sizes[a:b]), pa.array(np.where(enough, shared, 0)[a:b]), pack(hashes[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a])], ["doc_id", "n_shingles", "n_shared", "shared"])
 
 
-def first_quarter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles among which a class meets every similar one.
+def _needed(n: np.ndarray) -> np.ndarray:
+    """How many of its first shingles a set of size ``n`` shares with every similar set that is not smaller."""
+    return n // 8 + 1
 
-    Unshared shingles come first in the order, so they use up part of the quarter.
+
+def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per class and shared shingle."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), batch.column(1).to_numpy())), pa.array(unpack(batch.column(2), np.uint64).view(np.int64))], ["rep", "shingle"])
+
+
+def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles among which a class shares ``needed`` ones with every similar class.
+
+    Unshared shingles come first in the order, so they use up part of the
+    places, and those listed as ``common`` come last.
     """
     for batch in batches:
         n, shared = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-        first = np.cumsum(shared) - shared
-        take = np.minimum(np.maximum(n - _least(n) + 1 - (n - shared), 0), shared)
-        at = np.arange(take.sum()) + np.repeat(first - np.cumsum(take) + take, take)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(unpack(batch.column(3), np.uint64)[at].view(np.int64))], ["rep", "shingle"])
+        hashes, row = unpack(batch.column(3), np.uint64), np.repeat(np.arange(len(n)), shared)
+        common = np.isin(hashes, batch.column(4).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+        hashes = hashes[np.lexsort((hashes, common, row))]
+        take = np.clip(n - _least(n) + _needed(n) - (n - shared), 0, shared)
+        at = gather(np.cumsum(shared) - shared, take)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(hashes[at].view(np.int64)), pa.array(np.repeat(_needed(n), take))], ["rep", "shingle", "needed"])
+
+
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of classes with the number of first shingles they share here and the number they need.
+
+    Holders of a common shingle are each paired with one of them, as if they shared enough.
+    """
+    parts = [[batch.column(i).to_numpy() for i in range(3)] for batch in batches]
+    if not parts:
+        return
+    rep, shingle, needed = map(np.concatenate, zip(*parts))
+    order = np.lexsort((rep, shingle))
+    rep, shingle, needed = rep[order], shingle[order], needed[order]
+    heads = run_lengths(shingle)
+    size = np.diff(np.append(heads, len(rep)))
+    few, head = np.repeat(size <= FEW, size), np.repeat(heads, size)
+    one, other = [np.flatnonzero(~few)], [head[~few]]
+    for step in range(1, FEW):
+        first = np.flatnonzero((shingle[step:] == shingle[:-step]) & few[step:])
+        one.append(first + step)
+        other.append(first)
+    found = np.repeat([True, False], [len(one[0]), sum(map(len, one[1:]))])
+    one, other = np.concatenate(one), np.concatenate(other)
+    need = np.minimum(needed[one], needed[other])
+    one, other, count = rep[one], rep[other], np.where(found, need, 1)
+    order = np.lexsort((other, one))
+    one, other, need, count = one[order], other[order], need[order], count[order]
+    new = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])])[:len(one)])
+    if len(new):
+        yield pa.RecordBatch.from_arrays([pa.array(one[new]), pa.array(other[new]), pa.array(np.add.reduceat(count, new)), pa.array(need[new])], ["a", "b", "met", "needed"])
+
+
+def families_of(classes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the classes that may be similar to another one; similar ones share a component."""
+    held = classes.select("rep", "n_shared", "shared").mapInArrow(all_shingles, "rep long, shingle long")
+    common = stored(held.groupBy("shingle").count().where(F.col("count") > FEW).select("shingle"), "common-shingles")
+    own = stored(held.join(common, "shingle").groupBy(F.col("rep").alias("r")).agg(F.collect_list("shingle").alias("common")), "own-common-shingles")
+    first = (classes.join(own, F.col("rep") == F.col("r"), "left").select("rep", "n_shingles", "n_shared", "shared", "common")
+             .mapInArrow(first_shingles, "rep long, shingle long, needed long"))
+    links = (first.repartition("shingle").mapInArrow(meetings, "a long, b long, met long, needed long")
+             .groupBy("a", "b").agg(F.sum("met").alias("met"), F.max("needed").alias("needed")).where("met >= needed"))
+    return connected_components(links.select("a", "b"))
 
 
 def tile_links(table: pa.Table) -> pa.Table:
@@ -226,9 +285,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = sets.where("n_shared > 0").withColumn("class", class_key)
     classes = stored(keyed.groupBy("class").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("n_shared").alias("n_shared"), F.first("shared").alias("shared")), "classes")
 
-    tokens = stored(classes.select("rep", "n_shingles", "n_shared", "shared").mapInArrow(first_quarter, "rep long, shingle long"), "class-tokens")
-    hubs = stored(tokens.groupBy(F.col("shingle").alias("s")).agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "hubs")
-    families = stored(connected_components(tokens.join(hubs, F.col("shingle") == F.col("s")).select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()), "families")
+    families = stored(families_of(classes), "families")
     members = stored(classes.join(families, F.col("rep") == F.col("node")).select("rep", "n_shingles", "shared", F.col("component").alias("family")), "members")
     links = tiles(members).groupBy("family", "span", "low", "high").applyInArrow(tile_links, "a long, b long")
     groups = stored(connected_components(links), "components")

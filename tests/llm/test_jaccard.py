@@ -64,3 +64,16 @@ def test_documents(spark, sf001):
     want = expected([(r.doc_id, r.text) for r in docs.collect()])
     assert result(jaccard.near_duplicates(docs)) == want
     assert jaccard.without_near_duplicates(docs).count() == len({c for _, c in want.values()})
+
+
+def test_shared_passages_join_no_families(spark, monkeypatch):
+    random.seed(5)
+    words = lambda n: [f"w{random.randint(0, 10**9)}" for _ in range(n)]
+    passages, everywhere, rows = [words(25) for _ in range(31)], words(12), []
+    for i in range(30):
+        text = passages[i] + words(90) + everywhere + words(90) + passages[i + 1]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text + words(3)))]
+    seen, tiles = [], jaccard.tiles
+    monkeypatch.setattr(jaccard, "tiles", lambda members: seen.append(members) or tiles(members))
+    assert result(jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+    assert {r["count"] for r in seen[0].groupBy("family").count().collect()} == {2}
