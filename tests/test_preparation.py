@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propwise.plans import features, labels, monthly, preparation
 from propwise.plans.base import RunDates
+from propwise.session import written
 from propwise.sources.stages import StageStore, input_version
 from propwise.sources.tables import read_table
 
@@ -111,3 +112,11 @@ def test_unseen_values_add_nothing(spark):
     assert [r.n for r in new.select(names.alias("n")).collect()] == [["x_a", "y_2"], ["y_1"], [], ["x_B"]]
     empty = known_indicators(new, learn_vocabulary(seen.limit(0), ["x", "y"]), ["x", "y"])
     assert {tuple(r.n) for r in new.select(empty.alias("n")).collect()} == {()}
+
+
+def test_stored_tables_join_by_their_size_in_memory(spark):
+    rows = spark.range(20_000).select("id", *[F.lit(1).alias(f"flag_{i}") for i in range(80)])
+    large, small = written(rows, "wide"), written(rows.limit(50), "narrow")
+    joins = lambda table: spark.range(20_000).join(table, "id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in joins(large)
+    assert "BroadcastHashJoin" in joins(small)
