@@ -7,10 +7,13 @@ their sets' Jaccard similarity is at least 3/4.  The join is exact:
     holds cannot be in an overlap, so only shared shingles go back to their
     documents, and a document with under 3/4 shared shingles has no partner.
 2.  Equal sets become one class.
-3.  In one fixed order, with common shingles last, two similar sets share an
-    eighth of their size among the first three eighths of each.  Classes that
-    share so much there, or any common shingle, form families that may be similar.
-    A passage that two different texts happen to share joins no families.
+3.  In one fixed order, with common shingles last, two similar sets share ``k``
+    shingles among the first quarter and ``k`` more of each, for every ``k``.
+    Each class takes the greatest ``k``, up to an eighth of its size, that needs
+    no common shingles.  Classes that share so much form families that may be
+    similar.  A passage that different texts happen to share joins no families,
+    however many hold it; only classes that are common shingles for more than
+    three quarters meet through these.
 4.  Each family is cut into tiles by set size: partners' sizes lie in the same
     or the next band, as bands are 4/3 wide.  In a tile, hashed bitmap
     signatures bound each overlap from above by counting differing bits, and
@@ -156,11 +159,6 @@ def gather_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids[a:b]), pa.array(sizes[a:b]), pa.array(np.where(enough, shared, 0)[a:b]), pack(hashes[cuts[a]:cuts[b]], cuts[a:b + 1] - cuts[a])], ["doc_id", "n_shingles", "n_shared", "shared"])
 
 
-def _needed(n: np.ndarray) -> np.ndarray:
-    """How many of its first shingles a set of size ``n`` shares with every similar set that is not smaller."""
-    return n // 8 + 1
-
-
 def all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per class and shared shingle."""
     for batch in batches:
@@ -171,16 +169,19 @@ def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The shingles among which a class shares ``needed`` ones with every similar class.
 
     Unshared shingles come first in the order, so they use up part of the
-    places, and those listed as ``common`` come last.
+    places, and those listed as ``common`` come last.  Of two classes the
+    smaller ``needed`` holds for both.
     """
     for batch in batches:
         n, shared = batch.column(1).to_numpy(), batch.column(2).to_numpy()
         hashes, row = unpack(batch.column(3), np.uint64), np.repeat(np.arange(len(n)), shared)
         common = np.isin(hashes, batch.column(4).flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
         hashes = hashes[np.lexsort((hashes, common, row))]
-        take = np.clip(n - _least(n) + _needed(n) - (n - shared), 0, shared)
+        rare = n - np.bincount(row[common], minlength=len(n))
+        needed = np.clip(rare - (n - _least(n)), 1, n // 8 + 1)
+        take = np.clip(n - _least(n) + needed - (n - shared), 0, shared)
         at = gather(np.cumsum(shared) - shared, take)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(hashes[at].view(np.int64)), pa.array(np.repeat(_needed(n), take))], ["rep", "shingle", "needed"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), take)), pa.array(hashes[at].view(np.int64)), pa.array(np.repeat(needed, take))], ["rep", "shingle", "needed"])
 
 
 def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

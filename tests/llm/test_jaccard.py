@@ -77,3 +77,17 @@ def test_shared_passages_join_no_families(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "tiles", lambda members: seen.append(members) or tiles(members))
     assert result(jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
     assert {r["count"] for r in seen[0].groupBy("family").count().collect()} == {2}
+
+
+def test_long_common_passages_join_no_families(spark, monkeypatch):
+    # Made-up texts: pairs of near copies around one passage that is over two thirds of every text.
+    random.seed(6)
+    words = lambda n: [f"w{random.randint(0, 10**9)}" for _ in range(n)]
+    everywhere, rows = words(140), []
+    for i in range(20):
+        text = words(30) + everywhere + words(30)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text + words(3)))]
+    seen, tiles = [], jaccard.tiles
+    monkeypatch.setattr(jaccard, "tiles", lambda members: seen.append(members) or tiles(members))
+    assert result(jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+    assert {r["count"] for r in seen[0].groupBy("family").count().collect()} == {2}
