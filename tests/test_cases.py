@@ -70,6 +70,14 @@ def test_fill_group_mode_uses_filled_column_overall(spark):
     assert got[7] == "A"
 
 
+def test_only_rows_with_gaps_are_joined_to_group_modes(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 2, None), (4, None, None)], "id int, cust int, v string")
+    filled = fill_group_mode(df, ["v"], ["cust"])
+    assert {r.id: r.v for r in filled.collect()} == {1: "a", 2: "a", 3: "a", 4: "a"}
+    joined = filled._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert "Filter isnull(v#" in joined.split("parquet")[0]
+
+
 def test_recency_from_cutoff(spark):
     months = ["2016-03", "2016-02", "2016-01", "2015-12", "2015-11", "2015-10", "2015-09",
               "2015-08", "2016-04", None]
