@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from propwise.plans import features, labels, monthly, preparation
@@ -30,6 +31,16 @@ def test_stage_store(spark, tmp_path):
     assert store.table("u", lambda: spark.range(6).selectExpr("id", "id % 2 as part"), ["part"]).count() == 6
 
 
+def test_parts_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    """Files stay open per folder; with more folders than that, no row is lost."""
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) or write(self, path))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    many = StageStore(spark, str(tmp_path), "v1").table("t", lambda: spark.range(300).selectExpr("id", "id % 100 as part"), ["part"])
+    assert {r.part: r.n for r in many.groupBy("part").agg(F.count("*").alias("n")).collect()} == dict.fromkeys(range(100), 3)
+    assert int(seen[0]) > 0 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_first_complete_table_stays(spark, tmp_path):
     """Two runs that build one stage at the same time: both read the table that was named first."""
     store = StageStore(spark, str(tmp_path), "v1")
