@@ -41,6 +41,13 @@ def test_parts_are_written_without_sorting(spark, tmp_path, monkeypatch):
     assert int(seen[0]) > 0 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
 
 
+def test_latest_records_are_found_without_labels(spark, sf0001, tmp_path, monkeypatch):
+    seen, latest_by = [], features.latest_by
+    monkeypatch.setattr(features, "latest_by", lambda df, *args: seen.append(df.columns) or latest_by(df, *args))
+    assert preparation.Preparation(spark, sf0001, root=str(tmp_path)).account_features("test").count() > 0
+    assert len(seen) == 1 and "label" not in seen[0]
+
+
 def test_first_complete_table_stays(spark, tmp_path):
     """Two runs that build one stage at the same time: both read the table that was named first."""
     store = StageStore(spark, str(tmp_path), "v1")
