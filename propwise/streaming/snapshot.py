@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propwise.functions import month_date, open_date_key
 from propwise.operators.upsert import KeyedTable
@@ -16,25 +15,23 @@ def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
                       ["cust_id", "_open_key", *SNAPSHOT_COLUMNS[1:]])
 
 
-def latest_records(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per account, the record with the greatest
-    (month, record number) seen so far.  A late record of an earlier month
-    never wins and a repeated record changes nothing."""
-    keyed = stream.select("cust_id", open_date_key("open_date").alias("_open_key"), "open_date",
-                          month_date("month").alias("month"), "row_id", "segment", "channel", "activity")
-    packed = F.struct("month", "row_id", F.struct("open_date", "segment", "channel", "activity").alias("v"))
-    return (keyed.groupBy("cust_id", "_open_key").agg(F.max(packed).alias("m"))
-                 .select("cust_id", "_open_key", F.col("m.v.open_date").alias("open_date"),
-                         F.col("m.row_id").alias("row_id"), F.col("m.month").alias("month"),
-                         F.col("m.v.segment").alias("segment"), F.col("m.v.channel").alias("channel"),
-                         F.col("m.v.activity").alias("activity")))
+def account_records(stream: DataFrame) -> DataFrame:
+    """The stream's records with their account key and month."""
+    return stream.select("cust_id", open_date_key("open_date").alias("_open_key"), "open_date",
+                         month_date("month").alias("month"), "row_id", "segment", "channel", "activity")
 
 
 def start_latest_snapshot(spark: SparkSession, stream: DataFrame, target_path: str,
                           checkpoint_path: str, available_now: bool = True):
-    """Start the stream; every micro-batch's changed accounts are upserted."""
+    """Start the stream; every micro-batch's latest records are upserted.
+
+    The target compares an account's records over all batches, so the stream
+    keeps no accounts of its own: a batch costs as much as its records,
+    however many accounts came before.  A late record of an earlier month
+    never wins and a repeated record changes nothing.
+    """
     target = snapshot_table(spark, target_path)
-    writer = (latest_records(stream).writeStream.outputMode("update")
+    writer = (account_records(stream).writeStream
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda batch, batch_id: target.merge(batch, batch_id)))
     if available_now:
