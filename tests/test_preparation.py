@@ -138,3 +138,15 @@ def test_stored_tables_join_by_their_size_in_memory(spark):
     joins = lambda table: spark.range(20_000).join(table, "id", "left")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in joins(large)
     assert "BroadcastHashJoin" in joins(small)
+
+
+def test_tasks_read_little_while_tables_are_written(spark, tmp_path):
+    """Many small files are not packed into few tasks, and the session's own setting comes back."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.range(640).repartition(64).write.parquet(f"{tmp_path}/many")
+    many = spark.read.parquet(f"{tmp_path}/many")
+    stored = StageStore(spark, f"{tmp_path}/stages", "v1").table("t", lambda: many)
+    for table in (written(many, "test"), stored):
+        assert table.count() == 640 and len(table.inputFiles()) >= 16
+    assert spark.conf.get(setting) == before
